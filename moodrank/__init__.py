@@ -14,3 +14,14 @@ end-to-end jobs that read the stored tables live in :mod:`moodrank.plans`.
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming", "models"]
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Python UDFs of this package are shipped with the task, so executors
+    # need no separate install of the package.
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

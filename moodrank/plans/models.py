@@ -51,25 +51,35 @@ PREDICTION_SCHEMA = "subject_id string, day date, label double, prediction doubl
 # supervised lag rows
 
 
-def lag_rows(readings: DataFrame, period: str = "day", n_lags: int = 4) -> tuple[DataFrame, list[str]]:
-    """Lag matrix with the 70/30 chronological split and a feature array ``x``.
+def period_rows(readings: DataFrame, period: str = "day") -> tuple[DataFrame, list[str], str]:
+    """Rows to lag for a period: (rows, columns, label column).
 
-    ``period='day'`` lags every daily panel column; ``period='3h'`` lags the
-    daytime-slot pivot of the 3-hour panel, labelled with the day's mean mood.
+    ``period='day'`` gives the daily panel and every panel column;
+    ``period='3h'`` gives the daytime-slot pivot of the 3-hour panel,
+    labelled with the day's mean mood.
     """
     if period == "day":
-        rows, cols, label = P.with_day(P.build_panel(readings, "day")), P.PANEL_COLUMNS, "mood"
-    elif period == "3h":
+        return P.with_day(P.build_panel(readings, "day")), list(P.PANEL_COLUMNS), "mood"
+    if period == "3h":
         rows = P.pivot_day_slots(P.build_panel(readings, "3h"))
-        cols, label = [c for c in rows.columns if c not in ("subject_id", "day", "target")], "target"
-    else:
-        raise ValueError("period must be 'day' or '3h'")
-    lagged = P.lag_matrix(rows, cols, n_lags, label=label)
-    names = P.feature_names(cols, n_lags)
+        return rows, [c for c in rows.columns if c not in ("subject_id", "day", "target")], "target"
+    raise ValueError("period must be 'day' or '3h'")
+
+
+def lag_split(rows: DataFrame, cols: Sequence[str], label: str, n_lags: int) -> tuple[DataFrame, list[str]]:
+    """Lag matrix of ``rows`` with the 70/30 chronological split and the features as one array ``x``."""
+    lagged = P.lag_matrix(rows, list(cols), n_lags, label=label)
+    names = P.feature_names(list(cols), n_lags)
     split = P.chronological_split(lagged)
     return split.select(*KEYS, "label", "split", F.array(*[F.col(c).cast("double") for c in names]).alias("x")), names
 
 
+def lag_rows(readings: DataFrame, period: str = "day", n_lags: int = 4) -> tuple[DataFrame, list[str]]:
+    """Lag matrix of a period's panel with the chronological split and a feature array ``x``."""
+    rows, cols, label = period_rows(readings, period)
+    return lag_split(rows, cols, label, n_lags)
+
+
 def _vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("x"))
 
@@ -227,16 +237,17 @@ def mlp_regression(spark: SparkSession, folder: str, run_dir: str | None = None,
 # per-subject models
 
 
-def _fit_predict_family(family: str, x_tr, y_tr, x_te, seed: int) -> np.ndarray:
+def _fit_predict_family(family: str, x_tr, y_tr, x_te, seed: int, light: bool = False) -> np.ndarray:
+    trees = 25 if light else 100
     if family == "linear":
         w, b = N.min_norm_ols(x_tr, y_tr)
         return x_te @ w + b
     if family == "forest":
-        return N.predict_forest(N.fit_forest(x_tr, y_tr, seed, trees=100), x_te)
+        return N.predict_forest(N.fit_forest(x_tr, y_tr, seed, trees=trees), x_te)
     if family == "extra_trees":
-        return N.predict_forest(N.fit_forest(x_tr, y_tr, seed, trees=100, extra=True), x_te)
+        return N.predict_forest(N.fit_forest(x_tr, y_tr, seed, trees=trees, extra=True), x_te)
     if family == "boosting":
-        return N.predict_boosted(N.fit_boosted_stumps(x_tr, y_tr, rounds=200, lr=0.05, seed=seed), x_te)
+        return N.predict_boosted(N.fit_boosted_stumps(x_tr, y_tr, rounds=80 if light else 200, lr=0.1 if light else 0.05, seed=seed), x_te)
     m, s = x_tr.mean(axis=0), x_tr.std(axis=0)
     s = np.where(s > 0, s, 1.0)
     rng = np.random.default_rng(seed)
@@ -261,7 +272,7 @@ def _fit_predict_family(family: str, x_tr, y_tr, x_te, seed: int) -> np.ndarray:
     raise ValueError(f"unknown family {family!r}")
 
 
-def per_subject_fits(rows: DataFrame, families: Sequence[str] = FAMILIES, seed: int = SEED) -> DataFrame:
+def per_subject_fits(rows: DataFrame, families: Sequence[str] = FAMILIES, seed: int = SEED, light: bool = False) -> DataFrame:
     """Fit every family on each subject's own train rows and predict its test rows.
 
     One group per subject: its rows are bounded by the days of the span, so a
@@ -280,7 +291,7 @@ def per_subject_fits(rows: DataFrame, families: Sequence[str] = FAMILIES, seed:
                 pred = np.full(len(te), np.nan)
             else:
                 x_tr = np.vstack(tr["x"].to_numpy()).astype(float)
-                pred = _fit_predict_family(fam, x_tr, tr["label"].to_numpy(float), x_te, seed)
+                pred = _fit_predict_family(fam, x_tr, tr["label"].to_numpy(float), x_te, seed, light)
             out.append(pd.DataFrame({"subject_id": te["subject_id"].to_numpy(), "family": fam, "day": te["day"].to_numpy(), "label": te["label"].to_numpy(float), "prediction": pred}))
         return pd.concat(out, ignore_index=True)
 
@@ -310,16 +321,20 @@ def forecast_leaderboard(spark: SparkSession, folder: str, periods: Sequence[str
     """
     readings = read_readings(spark, folder)
     run_dir = work_dir(spark, "forecast_leaderboard")
-    parts = []
+    parts, cached = [], []
     for period in periods:
+        panel, cols, label = period_rows(readings, period)
+        panel = panel.persist()
+        cached.append(panel)
         for n in lags:
-            rows, names = lag_rows(readings, period, n)
+            rows, names = lag_split(panel, cols, label, n)
             rows = rows.persist()
+            cached.append(rows)
             tag = [F.lit(period).alias("period"), F.lit(n).cast("int").alias("lags")]
             base = P.baseline_forecasts(rows.select(*KEYS, "label", "split")).where(F.col("split") == "test")
             for model, col in (("mean_baseline", "mean_pred"), ("previous_baseline", "prev_pred")):
                 parts.append(base.select(*tag, F.lit(model).alias("model"), "scope", "label", F.col(col).alias("prediction")))
-            own = per_subject_fits(rows, LEADERBOARD_MODELS)
+            own = per_subject_fits(rows, LEADERBOARD_MODELS, light=True)
             parts.append(own.select(*tag, F.col("family").alias("model"), F.lit("per_subject").alias("scope"), "label", "prediction"))
             for model in LEADERBOARD_MODELS:
                 pred = fit_pooled(model, rows, len(names), os.path.join(run_dir, f"{period}_{n}_{model}"), light=True)
@@ -335,6 +350,8 @@ def forecast_leaderboard(spark: SparkSession, folder: str, periods: Sequence[str
     ).withColumn("rmse", F.sqrt("mse"))
     path = os.path.join(run_dir, "results")
     table.write.mode("overwrite").parquet(path)
+    for df in cached:
+        df.unpersist()
     return spark.read.parquet(path).orderBy("period", "lags", "rmse", "model", "scope")
 
 
@@ -533,8 +550,8 @@ def nearest_fill(rows: DataFrame, target: str, predictors: Sequence[str], group:
     part = [group, *cell_cols]
     point = F.when(F.col("is_cand") == 1, F.struct(F.col("pos").alias("pos"), F.col("v").alias("v")))
     below = Window.partitionBy(*part).orderBy(F.col("pos"), F.col("is_cand").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    above = Window.partitionBy(*part).orderBy(F.col("pos"), F.col("is_cand").asc()).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    swept = events.select(*part, "is_cand", "q", F.last(point, ignorenulls=True).over(below).alias("lo"), F.first(point, ignorenulls=True).over(above).alias("hi"))
+    above = Window.partitionBy(*part).orderBy(F.col("pos").desc(), F.col("is_cand").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = events.select(*part, "is_cand", "q", F.last(point, ignorenulls=True).over(below).alias("lo"), F.last(point, ignorenulls=True).over(above).alias("hi"))
     swept = swept.where(F.col("is_cand") == 0)
     rest = sum((F.pow(F.col(f"q.{c}") - F.col(c), 2) for c in cell_cols), F.lit(0.0))
 

@@ -15,8 +15,12 @@ from pyspark.sql import SparkSession
 TABLES = ["readings", "impressions", "forecast_files", "net_inputs", "net_params"]
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("moodrank-tests")

@@ -226,7 +226,10 @@ def test_network_training_resumes(spark, tmp_path):
 def test_warm_start_epoch_zero_is_stored_network(spark, sf0001):
     out = {r["epoch"]: r["ndcg"] for r in MD.warm_start_ranker(spark, sf0001, epochs=1).collect()}
     split = R.stored_split(spark, sf0001)
-    test = R.with_relevance(split.where(F.col("split") == "test"))
+    # The network reads the raw (logged) historical price, as score_network does,
+    # so the held-out searches are scored from the raw impressions.
+    held_out = split.where(F.col("split") == "test").select("srch_id").distinct()
+    test = R.with_relevance(R.impressions(spark, sf0001)).join(held_out, "srch_id")
     from moodrank.operators import network as NW
     from moodrank.sources import read_net_inputs, read_net_params
 

@@ -345,13 +345,16 @@ def baseline_forecasts(split_rows: DataFrame, key: str = "subject_id", order: st
     w = Window.partitionBy(key).orderBy(order)
     m = F.avg(F.when(F.col("split") == "train", F.col(label))).over(Window.partitionBy(key))
     base = split_rows.select(key, order, "split", F.col(label).alias("label"), m.alias("_m"), F.lag(label).over(w).alias("_prev"))
-    pooled_mean = split_rows.where(F.col("split") == "train").agg(F.avg(label)).first()[0]
     own = base.select(
         F.lit("per_subject").alias("scope"), key, order, "split", "label",
         F.col("_m").alias("mean_pred"), F.coalesce("_prev", "_m").alias("prev_pred"),
     )
-    pm = F.lit(pooled_mean).cast("double")
-    pooled = base.select(
+    # The pooled training mean stays lazy: a one-row aggregate joined on a
+    # constant key.  Reading only the per-subject scope prunes this branch,
+    # and the shared upstream shuffle is reused instead of run a second time.
+    pooled_mean = split_rows.where(F.col("split") == "train").agg(F.avg(label).cast("double").alias("_pm"), F.lit(1).alias("_one"))
+    pm = F.col("_pm")
+    pooled = base.withColumn("_one", F.lit(1)).join(F.broadcast(pooled_mean), "_one").select(
         F.lit("pooled").alias("scope"), key, order, "split", "label",
         pm.alias("mean_pred"), F.coalesce(F.col("_prev"), pm).alias("prev_pred"),
     )

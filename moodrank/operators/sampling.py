@@ -10,19 +10,57 @@ and only the keys of the one boundary prefix are ranked.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodrank import functions as X
 
 _PREFIX_CHARS = 4
 
+#: Most boundary-prefix keys joined by broadcast.  A prefix holds about
+#: ``G / 65536`` keys, so this covers over 10^11 groups; beyond it the slice
+#: is joined by shuffle instead.
+EDGE_BROADCAST_LIMIT = 2_000_000
 
-def pick_groups(keys: DataFrame, key: str, fraction: float, seed: int | str) -> DataFrame:
-    """Exactly ``floor(fraction * G)`` of the ``G`` distinct keys, chosen by seeded hash.
 
-    ``keys`` may hold repeats; returns one row per chosen key.
+@dataclass
+class GroupPick:
+    """Which groups a seeded draw chose, as a rule rather than a key list.
+
+    A key is chosen when its hash prefix sorts before ``boundary``, or when it
+    is one of the ``edge_size`` keys taken from the boundary prefix itself.
+    Tagging rows therefore needs no join with the full key set, only with the
+    small boundary slice.
+    """
+
+    key: str
+    seed: int | str
+    boundary: str | None
+    edge: DataFrame
+    edge_size: int
+
+    def prefix(self) -> Column:
+        return F.substring(X.seeded_order(self.seed, self.key), 1, _PREFIX_CHARS)
+
+    def tag(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` plus a boolean column ``name``: is the row's group chosen?"""
+        if self.boundary is None:
+            return rows.withColumn(name, F.lit(False))
+        edge = self.edge.select(self.key, F.lit(True).alias("_edge"))
+        if self.edge_size <= EDGE_BROADCAST_LIMIT:
+            edge = F.broadcast(edge)
+        joined = rows.join(edge, self.key, "left")
+        chosen = (self.prefix() < F.lit(self.boundary)) | F.coalesce(F.col("_edge"), F.lit(False))
+        return joined.select(*[F.col(c) for c in rows.columns], chosen.alias(name))
+
+
+def plan_pick(keys: DataFrame, key: str, fraction: float, seed: int | str) -> GroupPick:
+    """Choose exactly ``floor(fraction * G)`` of the ``G`` distinct keys by seeded hash.
+
+    ``keys`` may hold repeats.  Only the per-prefix key counts (at most
+    65,536 rows) are collected.
     """
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
     h = X.seeded_order(seed, key)
@@ -31,7 +69,7 @@ def pick_groups(keys: DataFrame, key: str, fraction: float, seed: int | str) ->
     total = sum(c for _, c in counts)
     need = math.floor(fraction * total)
     if need <= 0:
-        return distinct.limit(0)
+        return GroupPick(key, seed, None, distinct.limit(0), 0)
     before = 0
     boundary, remaining = counts[-1][0], need
     for prefix, c in counts:
@@ -39,15 +77,22 @@ def pick_groups(keys: DataFrame, key: str, fraction: float, seed: int | str) ->
             boundary, remaining = prefix, need - before
             break
         before += c
-    whole = hashed.where(F.col("_p") < boundary).select(key)
     edge = hashed.where(F.col("_p") == boundary)
     ranked = edge.withColumn("_r", F.row_number().over(Window.partitionBy("_p").orderBy("_h", key)))
-    return whole.unionByName(ranked.where(F.col("_r") <= remaining).select(key))
+    return GroupPick(key, seed, boundary, ranked.where(F.col("_r") <= remaining).select(key), remaining)
+
+
+def pick_groups(keys: DataFrame, key: str, fraction: float, seed: int | str) -> DataFrame:
+    """The chosen keys of :func:`plan_pick`, one row each."""
+    pick = plan_pick(keys, key, fraction, seed)
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    return pick.tag(distinct, "_chosen").where(F.col("_chosen")).select(key)
 
 
 def sample_groups(rows: DataFrame, key: str, fraction: float, seed: int | str) -> DataFrame:
     """All rows of exactly ``floor(fraction * G)`` groups."""
-    return rows.join(pick_groups(rows, key, fraction, seed), key, "left_semi")
+    pick = plan_pick(rows, key, fraction, seed)
+    return pick.tag(rows, "_chosen").where(F.col("_chosen")).drop("_chosen")
 
 
 def holdout_split(
@@ -57,18 +102,20 @@ def holdout_split(
 
     ``floor(test_share * G)`` groups go to test and the rest to train;
     ``floor(sample_share * T)`` of the ``T`` train groups also appear as
-    ``train_sample`` rows.  No group is on both sides.
+    ``train_sample`` rows.  No group is on both sides.  Every row is tagged
+    in one pass (sampled train rows are emitted twice), so the large table is
+    never shuffled; only its key column is, to count keys per hash prefix.
     """
-    test_keys = pick_groups(rows, key, test_share, seed)
-    test = rows.join(test_keys, key, "left_semi")
-    train = rows.join(test_keys, key, "left_anti")
-    sample_keys = pick_groups(train, key, sample_share, f"{seed}:sample")
-    sample = train.join(sample_keys, key, "left_semi")
-    return (
-        test.withColumn("split", F.lit("test"))
-        .unionByName(train.withColumn("split", F.lit("train")))
-        .unionByName(sample.withColumn("split", F.lit("train_sample")))
+    test = plan_pick(rows, key, test_share, seed)
+    tagged = test.tag(rows, "_test")
+    sample = plan_pick(tagged.where(~F.col("_test")), key, sample_share, f"{seed}:sample")
+    tagged = sample.tag(tagged, "_sample")
+    splits = (
+        F.when(F.col("_test"), F.array(F.lit("test")))
+        .when(F.col("_sample"), F.array(F.lit("train"), F.lit("train_sample")))
+        .otherwise(F.array(F.lit("train")))
     )
+    return tagged.withColumn("split", F.explode(splits)).drop("_test", "_sample")
 
 
 def downsample_negatives(

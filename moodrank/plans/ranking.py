@@ -52,13 +52,24 @@ def with_relevance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("relevance", X.relevance())
 
 
-def stored_split(spark: SparkSession, folder: str, seed: int = SEED, test_share: float = 0.1, sample_share: float = 0.1) -> DataFrame:
-    """Write the holdout split under the run folder and read it back.
+def split_view(spark: SparkSession, folder: str, seed: int = SEED, test_share: float = 0.1, sample_share: float = 0.1) -> DataFrame:
+    """The holdout split as a lazy plan over the impressions.
 
     The historical price is unlogged in place (0 stays the missing marker).
+    Membership is a rule on the seeded hash of ``srch_id``, so every read
+    gives the same rows; jobs that use a few columns once read this view and
+    keep column pruning down to the scan.
     """
     rows = impressions(spark, folder).withColumn("prop_log_historical_price", X.unlog("prop_log_historical_price"))
-    split = SA.holdout_split(rows, "srch_id", test_share, sample_share, seed)
+    return SA.holdout_split(rows, "srch_id", test_share, sample_share, seed)
+
+
+def stored_split(spark: SparkSession, folder: str, seed: int = SEED, test_share: float = 0.1, sample_share: float = 0.1) -> DataFrame:
+    """Write the holdout split under the run folder, one folder per split, and read it back.
+
+    Model jobs that pass over the split many times read this stored copy.
+    """
+    split = split_view(spark, folder, seed, test_share, sample_share)
     path = os.path.join(work_dir(spark, "holdout_split"), "splits")
     split.write.mode("overwrite").partitionBy("split").parquet(path)
     schema_cols = [f.name for f in IMPRESSION_SCHEMA.fields] + ["split"]
@@ -189,29 +200,40 @@ def build_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _attach_train_tables(train: DataFrame, rows: DataFrame) -> DataFrame:
+def _attach_train_tables(train: DataFrame, rows: DataFrame, store_in: str | None = None) -> DataFrame:
+    """Left-join the training group-statistic tables onto ``rows``.
+
+    With ``store_in`` each table is written there once and joined from the
+    stored copy, so a recipe that is fitted on the joined rows and then
+    applied to them does not aggregate the training rows twice.
+    """
     out = rows
     for keys, values, stats, minimum in TRAIN_TABLES:
-        out = FE.attach(out, FE.group_stats(train, keys, values, stats, minimum), keys)
+        table = FE.group_stats(train, keys, values, stats, minimum)
+        if store_in is not None:
+            path = os.path.join(store_in, f"features_by_{FE.table_name(keys)}")
+            table.write.mode("overwrite").parquet(path)
+            table = rows.sparkSession.read.parquet(path)
+        out = FE.attach(out, table, keys)
     return out
 
 
 def attach_features(spark: SparkSession, folder: str) -> DataFrame:
     """Training feature tables left-joined onto the held-out rows."""
-    train, test = _train_test(stored_split(spark, folder))
+    train, test = _train_test(split_view(spark, folder))
     return _attach_train_tables(train, test).select("srch_id", "prop_id", *ATTACHED_COLUMNS)
 
 
 def target_rate_encode(spark: SparkSession, folder: str, column: str = "site_id", how: str = "left") -> DataFrame:
     """A category's training click and booking rates on each held-out row."""
-    train, test = _train_test(stored_split(spark, folder))
+    train, test = _train_test(split_view(spark, folder))
     out = FE.attach(test, FE.target_rates(train, column), [column], how)
     return out.select("srch_id", "prop_id", column, f"{column}_ctr", f"{column}_btr")
 
 
 def fill_nulls(spark: SparkSession, folder: str, column: str = "prop_location_score2", method: str = "mean", constant: float | None = None) -> DataFrame:
     """A column's nulls filled with a statistic of the training rows."""
-    split = stored_split(spark, folder)
+    split = split_view(spark, folder)
     train, _ = _train_test(split)
     value = FE.fit_statistic(train, column, method, constant)
     return _train_and_test(split).select("srch_id", "prop_id", "split", FE.fill_nulls(column, value).alias("value"))
@@ -219,7 +241,7 @@ def fill_nulls(spark: SparkSession, folder: str, column: str = "prop_location_sc
 
 def fill_zeros(spark: SparkSession, folder: str, column: str = "prop_starrating", method: str = "mean", constant: float | None = None) -> DataFrame:
     """Zero sentinels replaced by a statistic of the non-zero training values."""
-    split = stored_split(spark, folder)
+    split = split_view(spark, folder)
     train, _ = _train_test(split)
     value = FE.fit_statistic(train, column, method, constant, zero_missing=True)
     return _train_and_test(split).select("srch_id", "prop_id", "split", FE.fill_zeros(column, value).alias("value"))
@@ -228,7 +250,7 @@ def fill_zeros(spark: SparkSession, folder: str, column: str = "prop_starrating"
 def flag_and_fill(spark: SparkSession, folder: str, column: str = "orig_destination_distance") -> DataFrame:
     """A column's is-missing flag and its training-mean fill."""
     zero_missing = column in ("prop_starrating", "prop_review_score")
-    split = stored_split(spark, folder)
+    split = split_view(spark, folder)
     train, _ = _train_test(split)
     value = FE.fit_statistic(train, column, "mean", zero_missing=zero_missing)
     missing = FE.is_missing(column, zero_missing)
@@ -239,7 +261,7 @@ def flag_and_fill(spark: SparkSession, folder: str, column: str = "orig_destinat
 
 def one_hot(spark: SparkSession, folder: str, column: str = "srch_room_count") -> DataFrame:
     """Dummy columns of a category with levels fitted on train, as a long table."""
-    split = stored_split(spark, folder)
+    split = split_view(spark, folder)
     train, _ = _train_test(split)
     dummies = FE.one_hot(column, FE.fit_levels(train, column), column)
     cells = F.array(*[F.struct(F.lit(i).alias("level_index"), c.alias("value")) for i, c in enumerate(dummies.values())])
@@ -250,7 +272,7 @@ def one_hot(spark: SparkSession, folder: str, column: str = "srch_room_count") -
 
 def standardize(spark: SparkSession, folder: str, column: str = "price_usd") -> DataFrame:
     """Z-scores with the training mean and population deviation, and their inverse."""
-    split = stored_split(spark, folder)
+    split = split_view(spark, folder)
     train, _ = _train_test(split)
     m, s = FE.fit_scaling(train, [column])[column]
     z = FE.standardize(column, m, s)
@@ -259,12 +281,12 @@ def standardize(spark: SparkSession, folder: str, column: str = "price_usd") ->
 
 def cleaned(spark: SparkSession, folder: str, option: str, seed: int = SEED) -> tuple[RC.FittedRecipe, DataFrame]:
     """Train and test rows of the split cleaned by a preset fitted on train."""
-    split = stored_split(spark, folder, seed)
+    split = split_view(spark, folder, seed)
     train, _ = _train_test(split)
     rows = _train_and_test(split)
     joined = None
     if option in ("standard", "null_count", "calendar_price"):
-        rows = _attach_train_tables(train, rows)
+        rows = _attach_train_tables(train, rows, work_dir(spark, "train_feature_tables"))
         train = rows.where(F.col("split") == "train")
         joined = JOINED_FEATURES
     return RC.apply_recipe(option, train, rows, joined)
@@ -362,7 +384,7 @@ def lambda_gradients(spark: SparkSession, folder: str, weighting: str = "input")
 
 def click_rate_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """NDCG@38 of held-out searches ranked by each property's training click rate."""
-    train, test = _train_test(stored_split(spark, folder))
+    train, test = _train_test(split_view(spark, folder))
     rates = FE.group_stats(train, ["prop_id"], ["click_bool"], ["mean"], 5)
     scored = FE.attach(test, rates, ["prop_id"]).withColumn("score", F.coalesce(F.col("click_bool_mean_by_prop_id"), F.lit(0.0)))
     return RK.ndcg_per_query(with_relevance(scored), "score", "relevance", NDCG_K).select("srch_id", "ndcg")

@@ -80,6 +80,20 @@ def lag_rows(readings: DataFrame, period: str = "day", n_lags: int = 4) -> tuple
     return lag_split(rows, cols, label, n_lags)
 
 
+def stored_lag_rows(spark: SparkSession, folder: str, job: str, period: str = "day", n_lags: int = 4) -> tuple[DataFrame, list[str]]:
+    """:func:`lag_rows` of the stored readings, written once under the job's run folder and read back.
+
+    The lag rows hold one row per subject and period, far fewer than the raw
+    readings.  Fitting passes over them several times (statistics, solver
+    passes, scoring), so each pass reads this table instead of re-running the
+    readings shuffle and panel windows, and a lost executor re-reads a file.
+    """
+    rows, names = lag_rows(read_readings(spark, folder), period, n_lags)
+    path = os.path.join(work_dir(spark, job), "lag_rows")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), names
+
+
 def _vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("x"))
 
@@ -175,7 +189,7 @@ def _fit_network(family: str, train: DataFrame, n_features: int, run_dir: str, s
 
 
 def _pooled_job(spark: SparkSession, folder: str, family: str, period: str = "day", n_lags: int = 4) -> DataFrame:
-    rows, names = lag_rows(read_readings(spark, folder), period, n_lags)
+    rows, names = stored_lag_rows(spark, folder, f"pooled_{family}", period, n_lags)
     return _with_pooled_rmse(fit_pooled(family, rows, len(names)))
 
 
@@ -190,7 +204,7 @@ def pooled_penalized_linear(spark: SparkSession, folder: str, alpha: float = 0.0
     Spark's objective ``1/(2n)·RSS + alpha·(l1_ratio·|w|₁ + (1-l1_ratio)/2·|w|²)``
     on unstandardised features is the usual elastic net.
     """
-    rows, _ = lag_rows(read_readings(spark, folder), "day", n_lags)
+    rows, _ = stored_lag_rows(spark, folder, "pooled_penalized_linear", "day", n_lags)
     est = LinearRegression(regParam=alpha, elasticNetParam=l1_ratio, standardization=False, maxIter=500, tol=1e-9, solver="auto" if l1_ratio else "normal")
     model = est.fit(_vectors(rows.where(F.col("split") == "train")))
     return model.transform(_vectors(rows.where(F.col("split") == "test"))).select(*KEYS, "label", "prediction")
@@ -272,31 +286,46 @@ def _fit_predict_family(family: str, x_tr, y_tr, x_te, seed: int, light: bool =
     raise ValueError(f"unknown family {family!r}")
 
 
+def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``rows`` by ``keys`` into at least one partition per core.
+
+    Per-group model fitting is CPU-bound on small inputs, so adaptive
+    execution would merge its few megabytes of shuffle into one or two
+    partitions and leave the other cores idle.  A repartition with an
+    explicit count is kept as is, and a following ``groupBy(*keys)`` reuses
+    it without another shuffle.
+    """
+    spark = rows.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(parts, *keys)
+
+
 def per_subject_fits(rows: DataFrame, families: Sequence[str] = FAMILIES, seed: int = SEED, light: bool = False) -> DataFrame:
     """Fit every family on each subject's own train rows and predict its test rows.
 
-    One group per subject: its rows are bounded by the days of the span, so a
-    heavy subject (more readings) is no bigger here than any other.
+    One group per subject and family: a subject's rows are bounded by the
+    days of its span, so a heavy subject (more readings) is no bigger here
+    than any other, and the slow families of one subject spread over
+    several tasks.
     """
     fams = list(families)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        fam = pdf["family"].iloc[0]
         tr, te = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
         if te.empty:
             return pd.DataFrame(columns=["subject_id", "family", "day", "label", "prediction"])
         x_te = np.vstack(te["x"].to_numpy()).astype(float)
-        out = []
-        for fam in fams:
-            if tr.empty:
-                pred = np.full(len(te), np.nan)
-            else:
-                x_tr = np.vstack(tr["x"].to_numpy()).astype(float)
-                pred = _fit_predict_family(fam, x_tr, tr["label"].to_numpy(float), x_te, seed, light)
-            out.append(pd.DataFrame({"subject_id": te["subject_id"].to_numpy(), "family": fam, "day": te["day"].to_numpy(), "label": te["label"].to_numpy(float), "prediction": pred}))
-        return pd.concat(out, ignore_index=True)
+        if tr.empty:
+            pred = np.full(len(te), np.nan)
+        else:
+            x_tr = np.vstack(tr["x"].to_numpy()).astype(float)
+            pred = _fit_predict_family(fam, x_tr, tr["label"].to_numpy(float), x_te, seed, light)
+        return pd.DataFrame({"subject_id": te["subject_id"].to_numpy(), "family": fam, "day": te["day"].to_numpy(), "label": te["label"].to_numpy(float), "prediction": pred})
 
     schema = "subject_id string, family string, day date, label double, prediction double"
-    return rows.groupBy("subject_id").applyInPandas(fit, schema)
+    by_family = rows.withColumn("family", F.explode(F.array(*[F.lit(f) for f in fams])))
+    return spread_groups(by_family, "subject_id", "family").groupBy("subject_id", "family").applyInPandas(fit, schema)
 
 
 def per_subject_models(spark: SparkSession, folder: str, families: Sequence[str] = FAMILIES) -> DataFrame:
@@ -357,7 +386,7 @@ def forecast_leaderboard(spark: SparkSession, folder: str, periods: Sequence[str
 
 def top_features(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
     """The most important lag features of a pooled forest and pooled boosted stumps."""
-    rows, names = lag_rows(read_readings(spark, folder), "day", 4)
+    rows, names = stored_lag_rows(spark, folder, "top_features", "day", 4)
     train = _vectors(rows.where(F.col("split") == "train"))
     fitted = {
         "forest": RandomForestRegressor(numTrees=300, featureSubsetStrategy="all", maxDepth=8, minInstancesPerNode=2, seed=SEED).fit(train),
@@ -463,7 +492,7 @@ def auto_arima_forecast(spark: SparkSession, folder: str, max_p: int = 3, max_q:
         return pd.DataFrame({"subject_id": te["subject_id"], "day": te["day"], "label": te["label"], "forecast": preds, "p": p, "d": d, "q": q, "aic": best[0]})
 
     schema = "subject_id string, day date, label double, forecast double, p int, d int, q int, aic double"
-    return rows.groupBy("subject_id").applyInPandas(fit, schema)
+    return spread_groups(rows, "subject_id").groupBy("subject_id").applyInPandas(fit, schema)
 
 
 def _arma_fit(y: np.ndarray, xr: np.ndarray, p: int, d: int, q: int, predict_x: np.ndarray | None = None):

@@ -286,6 +286,19 @@ def _fit_predict_family(family: str, x_tr, y_tr, x_te, seed: int, light: bool =
     raise ValueError(f"unknown family {family!r}")
 
 
+def _parallelism(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows of a small stored table dealt round-robin over one partition per core.
+
+    A stored table of a few megabytes reads as a handful of splits; learners
+    that pass over it many times would then leave most cores idle.
+    """
+    return rows.repartition(_parallelism(rows.sparkSession))
+
+
 def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``rows`` by ``keys`` into at least one partition per core.
 
@@ -295,9 +308,7 @@ def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
     explicit count is kept as is, and a following ``groupBy(*keys)`` reuses
     it without another shuffle.
     """
-    spark = rows.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(parts, *keys)
+    return rows.repartition(_parallelism(rows.sparkSession), *keys)
 
 
 def per_subject_fits(rows: DataFrame, families: Sequence[str] = FAMILIES, seed: int = SEED, light: bool = False) -> DataFrame:
@@ -611,11 +622,20 @@ def ranking_matrix(spark: SparkSession, folder: str, downsample: int | None = 7)
     The null-count recipe is fitted on all training rows; train negatives are
     then downsampled to ``downsample`` per click (all rows when ``None``).
     """
-    fitted, rows = R.cleaned(spark, folder, "null_count")
+    fitted, rows = R.cleaned(spark, folder, "null_count", split=R.stored_split(spark, folder))
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     if downsample:
         train = SA.downsample_negatives(train, downsample, SEED).drop("draw")
-    return fitted, R.matrix(fitted, train), R.matrix(fitted, test)
+    # Tree learners read their input several times (statistics, split
+    # candidates, binned rows) and scoring reads the test side again: store
+    # both matrices once so every pass reads a table, not the cleaning plan.
+    root = work_dir(spark, "ranking_matrix")
+    stored = []
+    for name, part in (("train", train), ("test", test)):
+        path = os.path.join(root, name)
+        R.matrix(fitted, part).write.mode("overwrite").parquet(path)
+        stored.append(spread(spark.read.parquet(path)))
+    return fitted, stored[0], stored[1]
 
 
 def _forest_scores(train: DataFrame, test: DataFrame, label: str, out: str, trees: int = 100, run_dir: str | None = None) -> DataFrame:

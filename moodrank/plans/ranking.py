@@ -279,9 +279,13 @@ def standardize(spark: SparkSession, folder: str, column: str = "price_usd") ->
     return _train_and_test(split).select("srch_id", "prop_id", "split", z.alias("z"), FE.unstandardize(z, m, s).alias("back"))
 
 
-def cleaned(spark: SparkSession, folder: str, option: str, seed: int = SEED) -> tuple[RC.FittedRecipe, DataFrame]:
-    """Train and test rows of the split cleaned by a preset fitted on train."""
-    split = split_view(spark, folder, seed)
+def cleaned(spark: SparkSession, folder: str, option: str, seed: int = SEED, split: DataFrame | None = None) -> tuple[RC.FittedRecipe, DataFrame]:
+    """Train and test rows of the split cleaned by a preset fitted on train.
+
+    ``split`` defaults to the lazy :func:`split_view`; jobs that go on to
+    read the cleaned rows many times pass the stored split instead.
+    """
+    split = split_view(spark, folder, seed) if split is None else split
     train, _ = _train_test(split)
     rows = _train_and_test(split)
     joined = None

@@ -801,7 +801,7 @@ def _cleaned_lists(spark: SparkSession, folder: str, run_dir: str, roles: DataFr
         rows = R.impressions(spark, folder).withColumn("prop_log_historical_price", X.unlog("prop_log_historical_price")).join(roles, "srch_id")
         rows = rows.withColumn("split", F.when(F.col("role") == "test", "test").otherwise("train"))
     fit_rows = rows.where(F.col("role") == "train")
-    attached = R._attach_train_tables(fit_rows, rows)
+    attached = R._attach_train_tables(fit_rows, rows, os.path.join(run_dir, "train_tables"))
     fitted, clean = RC.apply_recipe("null_count", attached.where(F.col("role") == "train"), attached, R.JOINED_FEATURES)
     feats = fitted.features(clean.drop("role"))
     clean = R.with_relevance(clean)

@@ -368,7 +368,11 @@ def forecast_leaderboard(spark: SparkSession, folder: str, periods: Sequence[str
         cached.append(panel)
         for n in lags:
             rows, names = lag_split(panel, cols, label, n)
-            rows = rows.persist()
+            # Each lag table is written once and read by every model of the
+            # grid; the stored copy also cuts the lineage to the readings.
+            path = os.path.join(run_dir, "lag_rows", f"{period}_{n}")
+            rows.write.mode("overwrite").parquet(path)
+            rows = spread(spark.read.parquet(path)).persist()
             cached.append(rows)
             tag = [F.lit(period).alias("period"), F.lit(n).cast("int").alias("lags")]
             base = P.baseline_forecasts(rows.select(*KEYS, "label", "split")).where(F.col("split") == "test")

@@ -277,3 +277,19 @@ def test_pointwise_ranker_scores_each_test_row_once(spark, sf0001):
 def test_auto_arima_gives_finite_forecasts(spark, sf0001):
     pdf = MD.auto_arima_forecast(spark, sf0001).toPandas()
     assert len(pdf) > 0 and np.isfinite(pdf["forecast"]).all()
+
+
+def test_forecast_leaderboard_laws(spark, sf001):
+    pdf = MD.forecast_leaderboard(spark, sf001, periods=("day",), lags=(1, 2)).toPandas()
+    assert len(pdf) > 0 and not pdf.duplicated(["period", "lags", "model", "scope"]).any()
+    assert np.allclose(pdf["rmse"], np.sqrt(pdf["mse"]))
+    for (_, n), g in pdf.groupby(["period", "lags"]):
+        assert g["n_test"].nunique() == 1
+        assert set(g["model"]) >= {"mean_baseline", "previous_baseline", "linear", "forest"}
+        pooled = g[g["scope"] == "pooled"]
+        learned = pooled[~pooled["model"].str.endswith("_baseline")]["rmse"].min()
+        mean_base = pooled[pooled["model"] == "mean_baseline"]["rmse"].iloc[0]
+        assert learned <= 1.05 * mean_base
+    rows, _ = MD.lag_rows(MD.read_readings(spark, sf001), "day", 1)
+    test = rows.where(F.col("split") == "test").count()
+    assert int(pdf[(pdf["lags"] == 1)]["n_test"].iloc[0]) == test

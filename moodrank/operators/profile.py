@@ -107,7 +107,42 @@ def null_columns(df: DataFrame) -> list[str]:
 
 
 def missing_correlation(df: DataFrame) -> DataFrame:
-    """Correlation of the is-null indicators of the columns that have nulls."""
+    """Correlation of the is-null indicators of the columns that have nulls.
+
+    For 0/1 indicators Pearson's r follows from counts alone:
+    ``r = (n*n_ab - n_a*n_b) / sqrt(n_a*(n - n_a) * n_b*(n - n_b))`` with
+    ``n_ab`` the rows where both are null.  Rows are therefore reduced to
+    their null pattern (a bitmask) and counted per pattern, a cheap
+    map-side-combined aggregate; the co-null counts come from the pattern
+    table, whose size is bounded by the distinct patterns, not the rows.
+    ``r`` is NULL where an indicator is constant.
+    """
     cols = null_columns(df)
-    ind = df.select(*[F.col(c).isNull().cast("double").alias(c) for c in cols])
-    return correlation_table(ind, cols).select("a", "b", "r")
+    if not cols:
+        return df.sparkSession.createDataFrame([], "a string, b string, r double")
+    if len(cols) > 63:
+        ind = df.select(*[F.col(c).isNull().cast("double").alias(c) for c in cols])
+        return correlation_table(ind, cols).select("a", "b", "r")
+    mask = sum((F.shiftleft(F.col(c).isNull().cast("long"), i) for i, c in enumerate(cols)), F.lit(0).cast("long"))
+    patterns = df.select(mask.alias("m")).groupBy("m").agg(F.count(F.lit(1)).alias("w"))
+    set_bits = F.array(*[F.when(F.col("m").bitwiseAND(F.lit(1 << i).cast("long")) != 0, F.lit(i)) for i in range(len(cols))])
+    bits = F.filter(set_bits, lambda i: i.isNotNull())
+    cells = patterns.select("m", "w", F.explode(bits).alias("i"))
+    both = cells.alias("x").join(cells.alias("y").select("m", F.col("i").alias("j")), "m")
+    co = both.groupBy("i", "j").agg(F.sum("w").alias("n_ab"))
+    total = patterns.agg(F.sum("w").alias("n"), F.lit(1).alias("_one"))
+    singles = co.where(F.col("i") == F.col("j")).select("i", F.col("n_ab").alias("n_i"))
+    names = F.array(*[F.lit(c) for c in cols])
+    grid = df.sparkSession.createDataFrame([(i, j) for i in range(len(cols)) for j in range(len(cols))], "i int, j int")
+    cells_ab = (
+        grid.join(co, ["i", "j"], "left")
+        .join(F.broadcast(singles), "i")
+        .join(F.broadcast(singles.select(F.col("i").alias("j"), F.col("n_i").alias("n_j"))), "j")
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
+    )
+    n, na, nb, nab = (F.col(c).cast("double") for c in ("n", "n_i", "n_j", "n_ab"))
+    nab = F.coalesce(nab, F.lit(0.0))
+    denom = na * (n - na) * nb * (n - nb)
+    r = F.when(denom > 0, (n * nab - na * nb) / F.sqrt(denom))
+    return cells_ab.select(F.element_at(names, F.col("i") + 1).alias("a"), F.element_at(names, F.col("j") + 1).alias("b"), r.alias("r"))

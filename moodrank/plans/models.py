@@ -697,8 +697,9 @@ def lambdamart_ranker(spark: SparkSession, folder: str, max_rounds: int = 40, pa
     scores are returned; the round report is stored beside them.
     """
     run_dir = work_dir(spark, "lambdamart")
-    fitted, rows = R.cleaned(spark, folder, "null_count")
-    sample = R.stored_split(spark, folder).where(F.col("split") == "train_sample").select("srch_id").distinct()
+    split = R.stored_split(spark, folder)
+    fitted, rows = R.cleaned(spark, folder, "null_count", split=split)
+    sample = split.where(F.col("split") == "train_sample").select("srch_id").distinct()
     m = R.matrix(fitted, rows).withColumn("features", array_to_vector("features"))
     m = m.join(sample.withColumn("_s", F.lit(True)), "srch_id", "left")
     role = F.when(F.col("split") == "test", "test").when(F.col("_s"), "valid").otherwise("train")

@@ -40,7 +40,11 @@ def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "readings_store")
     table, quarantine = os.path.join(root, "readings"), os.path.join(root, "quarantine")
     clean = clean_readings(read_readings(spark, folder))
-    clean.write.partitionBy("day").parquet(table)
+    # Range partitioning on (day, subject) gives every task a contiguous
+    # stretch of days, so each writes a few day folders instead of one file
+    # per day it happens to hold; a heavy day still splits across tasks.
+    ordered = clean.repartitionByRange("day", "subject_id").sortWithinPartitions("day", "subject_id", "time")
+    ordered.write.partitionBy("day").parquet(table)
     stored = spark.read.parquet(table)
     stored.where(~F.col("valid")).write.parquet(quarantine)
     return stored.select("reading_id", "subject_id", "time", "variable", "value", "day", "valid")
@@ -63,7 +67,9 @@ def ingest_impressions(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "impressions_store")
     table, quarantine = os.path.join(root, "impressions"), os.path.join(root, "quarantine")
     clean = clean_impressions(read_impressions(spark, folder)).withColumn("month", F.date_format("date_time", "yyyy-MM"))
-    clean.write.partitionBy("month").parquet(table)
+    # As for readings: contiguous (month, search) ranges per task, few files per month.
+    ordered = clean.repartitionByRange("month", "srch_id").sortWithinPartitions("month", "srch_id", "prop_id")
+    ordered.write.partitionBy("month").parquet(table)
     stored = spark.read.parquet(table)
     stored.where(~F.col("valid")).write.parquet(quarantine)
     return stored.select("srch_id", "prop_id", "date_time", "srch_destination_id", "position", "price_usd", "click_bool", "booking_bool", "relevance", "valid")

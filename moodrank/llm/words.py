@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts handled at once inside a task; a longer single text is handled alone.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def _byte_map(word_byte) -> np.ndarray:

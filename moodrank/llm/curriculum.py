@@ -37,7 +37,7 @@ def capped_targets(sizes: list[int], weights: list[float], repeats: float) -> li
         unit = left / sum(weights[i] for i in open_)
         full = {i for i in open_ if unit * weights[i] >= repeats * sizes[i]}
         for i in full or open_:
-            target[i] = repeats * sizes[i] if full else unit * weights[i]
+            target[i] = float(repeats * sizes[i]) if full else unit * weights[i]
         left = left - sum(target[i] for i in full) if full else 0.0
         open_ -= full or open_
     return target

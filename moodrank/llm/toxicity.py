@@ -32,8 +32,11 @@ FUZZY_LETTERS = 5
 STEMS = (4, 5, 6, 7, 8)
 #: Words on either side of a hit that are weighed with it.
 WINDOW = 8
-#: How far a term's log odds must lie above zero, in standard errors.
-EVIDENCE = 3.5
+#: Least likelihood ratio between a term that is used more in toxic texts and one
+#: used alike in both, so that few terms get in by chance.
+EVIDENCE = 14.0
+#: Least log odds of toxic use of a term.
+LEAST_ODDS = 1.5
 
 _TOKEN = re.compile(r"[0-9a-z\x80-\U0010ffff]+|\"")
 _QUOTES = str.maketrans({"“": '"', "”": '"', "„": '"', "«": '"', "»": '"'})
@@ -196,8 +199,9 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     bad, good = F.lit(float(totals.get(1, 0)) + 1), F.lit(float(totals.get(0, 0)) + 1)
     terms = labelled.select("text", "label").mapInArrow(work, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     odds = F.log((F.col("toxic") + 0.5) / (bad - F.col("toxic") + 0.5)) - F.log((F.col("clean") + 0.5) / (good - F.col("clean") + 0.5))
-    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    telling = terms.filter("toxic >= 3").select("term", odds.alias("odds"), (odds / error).alias("sure")).filter((F.col("odds") > 1.5) & ((F.col("sure") > EVIDENCE) | (F.col("odds") > 3)))
+    expected = (F.col("toxic") + F.col("clean")) / (bad + good)
+    surprise = [F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (expected * total))).otherwise(0.0) for c, total in (("toxic", bad), ("clean", good))]
+    telling = terms.select("term", odds.alias("odds"), (2 * (surprise[0] + surprise[1])).alias("sure")).filter((F.col("odds") > LEAST_ODDS) & (F.col("sure") > EVIDENCE))
     return Lexicon({r["term"]: r["odds"] for r in telling.orderBy(F.desc("sure"), "term").limit(TERMS).collect()})
 
 

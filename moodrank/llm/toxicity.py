@@ -30,6 +30,8 @@ TERMS = 3_000
 FUZZY_LETTERS = 5
 #: Lengths of the word beginnings that may become terms, matching any ending.
 STEMS = (4, 5, 6, 7, 8)
+#: Texts coded at once; the lexicon is walked once for each distinct word of a part.
+PART_BYTES = 12 << 20
 #: Words on either side of a hit that are weighed with it.
 WINDOW = 8
 #: Least likelihood ratio between a term that is used more in toxic texts and one
@@ -39,8 +41,8 @@ EVIDENCE = 14.0
 LEAST_ODDS = 1.5
 
 _TOKEN = re.compile(r"[0-9a-z\x80-\U0010ffff]+|\"")
-_QUOTES = str.maketrans({"“": '"', "”": '"', "„": '"', "«": '"', "»": '"'})
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+QUOTES = '"“”„«»'
+_QUOTES = str.maketrans(QUOTES, '"' * len(QUOTES))
 
 
 @dataclass
@@ -113,24 +115,21 @@ class Lexicon:
         self.__post_init__()
 
 
-def evidence(text: str, weights: dict[str, float], words: int) -> list[float]:
-    """Sums over the hits of one text: open, quoted, the strongest window, the share of words, distinct terms."""
-    plain, quoted, places, quote = 0.0, 0.0, [], False
-    for i, token in enumerate(m[0] for m in _TOKEN.finditer(text.translate(_LOWER).translate(_QUOTES))):
-        if token == '"':
-            quote = not quote
-        elif (w := weights.get(token, 0.0)) > 0:
-            places.append((i, w, token))
-            plain, quoted = (plain, quoted + w) if quote else (plain + w, quoted)
-    strongest, low, run = 0.0, 0, 0.0
-    for i, w, _ in places:
-        run += w
-        while places[low][0] < i - 2 * WINDOW:
-            run -= places[low][1]
-            low += 1
-        strongest = max(strongest, run)
-    total = plain + quoted
-    return [np.log1p(plain), np.log1p(quoted), np.log1p(strongest), np.log1p(1000 * total / (words + 50)), np.log1p(len({t for _, _, t in places}))]
+def in_quotes(text: str) -> np.ndarray:
+    """Whether each word of a text stands between quotation marks."""
+    tokens = _TOKEN.findall(text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass").translate(_QUOTES))
+    marks = np.array([t == '"' for t in tokens], dtype=bool)
+    return (np.cumsum(marks) % 2 == 1)[~marks]
+
+
+def evidence(places: np.ndarray, weights: np.ndarray, quoted: np.ndarray, terms: int, words: int) -> list[float]:
+    """Sums over the hits of one text: open, quoted, the strongest window, the share of words, distinct terms.
+
+    ``places`` are the hits' word numbers, ascending.
+    """
+    total = np.concatenate([[0.0], np.cumsum(weights)])
+    strongest = (total[1:] - total[np.searchsorted(places, places - 2 * WINDOW)]).max()
+    return [np.log1p(weights[~quoted].sum()), np.log1p(weights[quoted].sum()), np.log1p(strongest), np.log1p(1000 * total[-1] / (words + 50)), np.log1p(terms)]
 
 
 SIGNS = 5
@@ -139,15 +138,22 @@ SIGNS = 5
 def signs(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
     """A row of :func:`evidence` for each text; zeros where no term is hit."""
     words, starts, distinct = coded_words(texts, ALPHANUMERIC)
-    names = [w.strip("“”„«»") for w in distinct.to_pylist()]
+    names = [w.strip(QUOTES) for w in distinct.to_pylist()]
     found = np.array([lexicon.weight(w) for w in names])
     out = np.zeros((len(texts), SIGNS))
     if not found.any():
         return out
-    weights = {names[i]: found[i] for i in np.flatnonzero(found)}
-    hits = np.concatenate([[0], np.cumsum(found[words] > 0)])
-    for i in np.flatnonzero(hits[starts[1:]] > hits[starts[:-1]]):
-        out[i] = evidence(texts[int(i)].as_py(), weights, int(starts[i + 1] - starts[i]))
+    weights = found[words]
+    hits = np.flatnonzero(weights)
+    ends = np.searchsorted(hits, starts)
+    for i in np.flatnonzero(np.diff(ends)):
+        own = hits[ends[i] : ends[i + 1]]
+        places, text = own - starts[i], texts[int(i)].as_py()
+        quoted = np.zeros(len(own), dtype=bool)
+        if any(q in text for q in QUOTES):
+            marked = in_quotes(text)
+            quoted = marked[np.minimum(places, len(marked) - 1)]
+        out[i] = evidence(places, weights[own], quoted, len(np.unique(words[own])), int(starts[i + 1] - starts[i]))
     return out
 
 
@@ -176,7 +182,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """Words and word beginnings whose log odds of toxic use stand out; ``labelled`` has text and label."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (x for b in batches for x in slices(b)):
+        for batch in (x for b in batches for x in slices(b, limit=PART_BYTES)):
             words, starts, distinct = coded_words(batch.column("text"), ALPHANUMERIC)
             names, forms, owner = distinct.to_pylist(), [], []
             for i, w in enumerate(names):
@@ -220,7 +226,7 @@ def fit(spark: SparkSession, labelled: DataFrame) -> ToxicityModel:
         shared = spark.sparkContext.broadcast(learn_lexicon(sample.filter(half == side)))
 
         def work(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in (x for b in batches for x in slices(b)):
+            for batch in (x for b in batches for x in slices(b, limit=PART_BYTES)):
                 found = signs(shared.value, batch.column("text"))
                 yield pa.RecordBatch.from_arrays([batch.column("label"), *(pa.array(found[:, k]) for k in range(SIGNS))], ["label", *(f"s{k}" for k in range(SIGNS))])
 
@@ -244,7 +250,7 @@ def rate(spark: SparkSession, docs: DataFrame, model: ToxicityModel) -> DataFram
     shared = spark.sparkContext.broadcast(model)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (x for b in batches for x in slices(b)):
+        for batch in (x for b in batches for x in slices(b, limit=PART_BYTES)):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shared.value.score(batch.column("text")))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, "doc_id long, score double")

@@ -60,8 +60,12 @@ def _check_period(period: str) -> None:
 
 
 def unique_readings(readings: DataFrame) -> DataFrame:
-    """One row per reading_id; re-sent copies carry equal values."""
-    return readings.dropDuplicates(["reading_id"])
+    """One row per reading_id; re-sent copies are equal in every column.
+
+    Filter the readings first: fewer rows are then shuffled, and the filter
+    reaches the scan.
+    """
+    return readings.distinct()
 
 
 def bucket_of(ts: str | Column, period: str) -> Column:
@@ -95,7 +99,7 @@ def resample(readings: DataFrame, period: str = "day", mean_variables: Sequence[
     ``subject_id, variable, bucket, value, n`` for buckets with at least one
     value; ``n`` counts the values.
     """
-    r = unique_readings(readings).where(F.col("value").isNotNull())
+    r = unique_readings(readings.where(F.col("value").isNotNull()))
     agg = r.groupBy("subject_id", "variable", bucket_of("time", period).alias("bucket")).agg(
         F.avg("value").alias("_mean"), F.sum("value").alias("_sum"), F.count("value").alias("n")
     )
@@ -110,8 +114,7 @@ def bucket_table(readings: DataFrame, period: str = "day", variables: Sequence[s
     shuffle instead of one per variable).  Columns follow :func:`column_name`;
     a variable without a value in the bucket is NULL.
     """
-    r = unique_readings(readings).where(F.col("value").isNotNull())
-    r = r.where(F.col("variable").isin(list(variables)))
+    r = unique_readings(readings.where(F.col("value").isNotNull() & F.col("variable").isin(list(variables))))
     aggs = []
     for v in variables:
         picked = F.when(F.col("variable") == v, F.col("value"))

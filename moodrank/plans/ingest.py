@@ -88,22 +88,26 @@ def export_subject_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write features, labels and test positions as one folder per subject, then read them back."""
     rows = subject_rows(spark, folder)
     root = work_dir(spark, "subject_files")
-    paths = {name: os.path.join(root, name) for name in ("features", "labels", "test_positions")}
-    by_subject = rows.repartition("subject_id")
-    by_subject.select("subject_id", "row", "day", "mood_lag1").write.partitionBy("subject_id").option("header", "true").csv(paths["features"])
-    by_subject.select("subject_id", "row", "label").write.partitionBy("subject_id").option("header", "true").csv(paths["labels"])
-    by_subject.where("is_test").select("subject_id", "row").write.partitionBy("subject_id").option("header", "true").csv(paths["test_positions"])
+    lines = F.array(
+        F.struct(F.lit("features").alias("part"), F.concat_ws(",", "row", "day", "mood_lag1").alias("line")),
+        F.struct(F.lit("labels").alias("part"), F.concat_ws(",", "row", "label").alias("line")),
+        F.when(F.col("is_test"), F.struct(F.lit("test_positions").alias("part"), F.col("row").cast("string").alias("line"))),
+    )
+    parts = rows.repartition("subject_id").sortWithinPartitions("subject_id", "row").select("subject_id", F.explode(F.array_compact(lines)).alias("x"))
+    parts.select("subject_id", "x.part", "x.line").write.partitionBy("subject_id", "part").text(root)
     return read_subject_files(spark, root)
 
 
 def read_subject_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read an export back; the subject comes from each file's folder name."""
+    """Read an export back: a folder per subject with its features, labels and test positions."""
+    lines = spark.read.schema("line STRING, subject_id STRING, part STRING").text(root)
+
     def read(name: str, schema: str) -> DataFrame:
-        return spark.read.schema(schema).option("header", "true").csv(os.path.join(root, name))
+        return lines.where(F.col("part") == name).select("subject_id", F.from_csv("line", schema).alias("x")).select("subject_id", "x.*")
 
-    feats = read("features", "row INT, day DATE, mood_lag1 DOUBLE, subject_id STRING")
-    labels = read("labels", "row INT, label DOUBLE, subject_id STRING")
-    tests = read("test_positions", "row INT, subject_id STRING").withColumn("is_test", F.lit(True))
+    feats = read("features", "row INT, day DATE, mood_lag1 DOUBLE")
+    labels = read("labels", "row INT, label DOUBLE")
+    tests = read("test_positions", "row INT").withColumn("is_test", F.lit(True))
     out = feats.join(labels, ["subject_id", "row"]).join(tests, ["subject_id", "row"], "left")
     return out.select("subject_id", "row", "day", "mood_lag1", "label", F.coalesce("is_test", F.lit(False)).alias("is_test"))
 

@@ -478,7 +478,8 @@ def auto_arima_forecast(spark: SparkSession, folder: str, max_p: int = 3, max_q:
     Orders ``p <= max_p`` with differencing ``d`` in {0, 1} are fitted by
     conditional least squares (moving-average terms by two-stage
     Hannan-Rissanen residuals, ``q <= max_q``), the lowest AIC wins, and each
-    test day is forecast from the rows before it.  One group per subject.
+    test day is forecast from the rows before it.  A history too short for any
+    order is forecast by its mean so far.  One group per subject.
     """
     panel = P.with_day(P.build_panel(read_readings(spark, folder), "day")).select("subject_id", "day", "mood", "call", "sms")
     lagged = P.lag_matrix(panel, ["call", "sms"], 1)
@@ -497,7 +498,9 @@ def auto_arima_forecast(spark: SparkSession, folder: str, max_p: int = 3, max_q:
             if res is not None and (best is None or res[0] < best[0]):
                 best = (res[0], p, d, q)
         if best is None:
-            return pd.DataFrame(columns=["subject_id", "day", "label", "forecast", "p", "d", "q", "aic"])
+            te = pdf[~train]
+            means = [float(y[:t].mean()) if t else np.nan for t in np.nonzero(~train)[0]]
+            return pd.DataFrame({"subject_id": te["subject_id"], "day": te["day"], "label": te["label"], "forecast": means, "p": 0, "d": 0, "q": 0, "aic": np.nan})
         _, p, d, q = best
         preds = []
         for t in np.nonzero(~train)[0]:
@@ -620,13 +623,13 @@ def knn_impute(spark: SparkSession, folder: str) -> DataFrame:
 # rankers
 
 
-def ranking_matrix(spark: SparkSession, folder: str, downsample: int | None = 7) -> tuple[RC.FittedRecipe, DataFrame, DataFrame]:
+def ranking_matrix(spark: SparkSession, folder: str, downsample: int | None = 7, split: DataFrame | None = None) -> tuple[RC.FittedRecipe, DataFrame, DataFrame]:
     """Feature matrix of the holdout split: (recipe, train rows, test rows).
 
     The null-count recipe is fitted on all training rows; train negatives are
     then downsampled to ``downsample`` per click (all rows when ``None``).
     """
-    fitted, rows = R.cleaned(spark, folder, "null_count", split=R.stored_split(spark, folder))
+    fitted, rows = R.cleaned(spark, folder, "null_count", split=R.stored_split(spark, folder) if split is None else split)
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     if downsample:
         train = SA.downsample_negatives(train, downsample, SEED).drop("draw")
@@ -666,9 +669,9 @@ def forest_ranking_run(spark: SparkSession, folder: str) -> DataFrame:
     run_dir = work_dir(spark, "forest_ranking_run")
     split = R.stored_split(spark, folder)
     train_rows = split.where(F.col("split") == "train")
-    for name, table in R.feature_tables(train_rows, split.where(F.col("split").isin("train", "test"))).items():
+    for name, table in R.feature_tables(train_rows, train_rows).items():
         table.write.mode("overwrite").parquet(os.path.join(run_dir, f"features_by_{name}"))
-    fitted, train, test = ranking_matrix(spark, folder)
+    fitted, train, test = ranking_matrix(spark, folder, split=split)
     fitted.save(spark, os.path.join(run_dir, "recipe"))
     scored = _forest_scores(train, test, "label", "score", run_dir=run_dir).select("srch_id", "prop_id", F.col("label").alias("relevance"), "score")
     path = os.path.join(run_dir, "scored")

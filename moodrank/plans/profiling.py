@@ -22,7 +22,7 @@ def reading_histogram(spark: SparkSession, folder: str, variable: str = "mood",
     """Counts of one variable's values in 10 equal-width bins."""
     if lo is None and hi is None and variable in FIXED_RANGES:
         lo, hi = FIXED_RANGES[variable]
-    values = P.unique_readings(read_readings(spark, folder)).where(F.col("variable") == variable)
+    values = P.unique_readings(read_readings(spark, folder).where(F.col("variable") == variable))
     return R.histogram(spark, values, lo, hi)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodrank import functions as X
@@ -400,13 +400,25 @@ def score_network(spark: SparkSession, folder: str) -> DataFrame:
     return NW.score(impressions(spark, folder), net).select("srch_id", "prop_id", "score")
 
 
+def shortest_decimal(v: Column) -> Column:
+    """The shortest plain decimal that reads back as the same double, such as ``0.0002`` or ``5.0``.
+
+    Of 15, 16 and 17 significant digits the first that reads back is taken.
+    Numbers with more than 19 digits on either side of the point keep Spark's form.
+    """
+    texts = [F.format_string(f"%.{digits - 1}e", v) for digits in (15, 16, 17)]
+    exact = F.coalesce(*(F.when(t.cast("double") == v, t) for t in texts))
+    plain = F.regexp_replace(exact.try_cast("decimal(38,19)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(plain.try_cast("double") == v, plain).otherwise(v.cast("string"))
+
+
 def svmlight_lines(rows: DataFrame, features: Sequence[str], sparse: bool = True) -> DataFrame:
     """``label qid:Q i:v ...`` text per row; nulls (and zeros when sparse) are left out."""
     parts = []
     for i, f in enumerate(features, start=1):
         v = F.col(f).cast("double")
         keep = v.isNotNull() & (v != 0) if sparse else v.isNotNull()
-        parts.append(F.when(keep, F.concat(F.lit(f" {i}:"), v.cast("string"))).otherwise(F.lit("")))
+        parts.append(F.when(keep, F.concat(F.lit(f" {i}:"), shortest_decimal(v))).otherwise(F.lit("")))
     line = F.concat(X.relevance().cast("string"), F.lit(" qid:"), F.col("srch_id").cast("string"), *parts)
     return rows.select("srch_id", "prop_id", line.alias("line"))
 

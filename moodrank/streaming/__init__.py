@@ -25,10 +25,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from moodrank.session import is_folder, path_exists
+
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_pattern: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` matching ``file_pattern`` as a stream, in arrival order."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+    """Parquet files of ``folder`` matching ``file_pattern`` as a stream, in arrival order.
+
+    If the pattern names a folder, as a table of many part files is, its files
+    are the stream.
+    """
+    reader, table = spark.readStream.schema(schema), os.path.join(folder, file_pattern)
+    if "*" not in file_pattern and is_folder(spark, table):
+        folder = table
+    else:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -63,12 +73,13 @@ def start_complete(result: DataFrame, out: str, checkpoint: str) -> StreamingQue
 
 
 def latest_result(spark: SparkSession, out: str) -> DataFrame:
-    """The newest committed full result written by :func:`start_complete`."""
-    all_batches = spark.read.parquet(out)
-    newest = all_batches.agg(F.max("batch").alias("b")).first()["b"]
-    chosen = all_batches.where(F.col("batch") == newest)
-    first_attempt = chosen.agg(F.min("attempt").alias("a")).first()["a"]
-    return chosen.where(F.col("attempt") == first_attempt).drop("batch", "attempt")
+    """The newest full result written by :func:`start_complete`; attempts cut short are passed over."""
+    attempts = spark.read.parquet(out).select("batch", "attempt").distinct().orderBy(F.desc("batch"), "attempt")
+    for batch, attempt in attempts.toLocalIterator():
+        path = os.path.join(out, f"batch={batch}", f"attempt={attempt}")
+        if path_exists(spark, os.path.join(path, "_SUCCESS")):
+            return spark.read.parquet(path)
+    raise FileNotFoundError(f"no finished result in {out}")
 
 
 def run(query: StreamingQuery, timeout_s: float | None = None) -> None:
@@ -78,8 +89,7 @@ def run(query: StreamingQuery, timeout_s: float | None = None) -> None:
 
 def daily_mood(readings: DataFrame) -> DataFrame:
     """Per subject and calendar day: count and mean of non-null mood readings, copies once."""
-    unique = readings.dropDuplicates(["reading_id"])
-    mood = unique.where((F.col("variable") == "mood") & F.col("value").isNotNull())
+    mood = readings.where((F.col("variable") == "mood") & F.col("value").isNotNull()).dropDuplicates(["reading_id"])
     return mood.groupBy("subject_id", F.to_date("time").alias("day")).agg(F.count("value").alias("n"), F.avg("value").alias("mood_mean"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodrank.llm import curriculum, decontaminate, hosts, language, lm, quality, sharding, simhash, toxicity, vectors
+from moodrank.llm.storage import with_labels
 
 #: Shards that the corpus is dealt to.
 SHARDS = 16
@@ -32,6 +33,11 @@ def _part(of: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(of))
 
 
+def _totals(labels: DataFrame) -> dict[int, int]:
+    """Number of documents of each label, from which the models take the base rate."""
+    return {r["label"]: r["count"] for r in labels.filter("label is not null").groupBy("label").count().collect()}
+
+
 def reshard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Deal the documents, stored as files, to shards of near equal bytes, moving as few bytes as possible."""
     docs = sharding.file_shard(_table(spark, folder, "documents"), SHARDS)
@@ -73,8 +79,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is of good quality; a fifth is held out of training."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    labelled = docs.join(labels.select("doc_id", F.col("quality").alias("label")).filter(_part(5) != 0), "doc_id")
-    found = quality.rate(spark, docs, quality.fit(spark, labelled))
+    labels = labels.select("doc_id", F.col("quality").alias("label")).filter(_part(5) != 0)
+    model = quality.fit(spark, with_labels(docs, labels, quality.FIT_DOCUMENTS), _totals(labels))
+    found = quality.rate(spark, docs, model)
     return found.select("doc_id", (_part(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 
@@ -94,8 +101,9 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic; a fifth is held out of training."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    labelled = docs.join(labels.select("doc_id", F.col("toxic").alias("label")).filter(_part(5) != 0), "doc_id")
-    found = toxicity.rate(spark, docs, toxicity.fit(spark, labelled))
+    labels = labels.select("doc_id", F.col("toxic").alias("label")).filter(_part(5) != 0)
+    model = toxicity.fit(spark, with_labels(docs, labels, toxicity.FIT_DOCUMENTS), _totals(labels))
+    found = toxicity.rate(spark, docs, model)
     return found.select("doc_id", (_part(5) == 0).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 

@@ -149,11 +149,12 @@ def fit_rows(rows: list[np.ndarray], good: np.ndarray) -> QualityModel:
     return QualityModel(scale, dual_descent(rows, scale, good), *logistic_curve(margins, good))
 
 
-def fit(spark: SparkSession, labelled: DataFrame) -> QualityModel:
+def fit(spark: SparkSession, labelled: DataFrame, totals: dict[int, int] | None = None) -> QualityModel:
     """Learn from doc_id, text and ``label`` (1 good, 0 bad; rows with a null label are left out).
 
     At most about ``FIT_DOCUMENTS`` whole documents of each label are used, and only
-    their hashed features reach the driver.
+    their hashed features reach the driver.  ``totals`` has the number of documents
+    of each label where ``labelled`` is a sample that does not show the base rate.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +167,11 @@ def fit(spark: SparkSession, labelled: DataFrame) -> QualityModel:
     sample = bounded_sample(known, "doc_id", FIT_DOCUMENTS, "label").select(F.col("doc_id").cast("long"), "text", "label")
     table = sample.mapInArrow(work, "doc_id long, label int, found array<int>").toArrow().sort_by("doc_id")
     rows = [np.asarray(r.values) for r in table.column("found")]
-    return fit_rows(rows, table.column("label").to_numpy() == 1)
+    good = table.column("label").to_numpy() == 1
+    model = fit_rows(rows, good)
+    if totals and 0 < good.sum() < len(good):
+        model.offset += float(np.log(totals[1] / totals[0]) - np.log(good.sum() / (~good).sum()))
+    return model
 
 
 def rate(spark: SparkSession, docs: DataFrame, model: QualityModel) -> DataFrame:

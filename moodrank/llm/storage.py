@@ -26,3 +26,13 @@ def bounded_sample(df: DataFrame, key: str, rows: int, strata: str) -> DataFrame
     draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 20)) / F.lit(float(1 << 20))
     kept = df.join(F.broadcast(share), F.col(strata) == F.col("_stratum")).filter(draw < F.col("_share"))
     return kept.drop("_stratum", "_share")
+
+
+def with_labels(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``docs`` of about ``rows`` documents of each ``label``, chosen by a hash of doc_id.
+
+    Only the chosen labels travel to the texts, which stay where they are; their
+    number is bounded by ``rows``.
+    """
+    known = labels.select("doc_id", F.col("label").cast("int").alias("label")).filter("label is not null")
+    return docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, "doc_id", rows, "label")), "doc_id")

@@ -211,12 +211,13 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     return Lexicon({r["term"]: r["odds"] for r in telling.orderBy(F.desc("sure"), "term").limit(TERMS).collect()})
 
 
-def fit(spark: SparkSession, labelled: DataFrame) -> ToxicityModel:
+def fit(spark: SparkSession, labelled: DataFrame, totals: dict[int, int] | None = None) -> ToxicityModel:
     """Learn from doc_id, text and ``label`` (1 toxic, 0 clean; rows with a null label are left out).
 
     At most about ``FIT_DOCUMENTS`` whole documents of each label are used.  Half of
     them give the lexicon and the other half the weights of its hits, so that terms
-    found by chance are not trusted.
+    found by chance are not trusted.  ``totals`` has the number of documents of each
+    label where ``labelled`` is a sample that does not show the base rate.
     """
     known = labelled.filter("label is not null").select("doc_id", "text", F.col("label").cast("int"))
     sample = stored(spark, bounded_sample(known, "doc_id", FIT_DOCUMENTS, "label"), "toxicity")
@@ -235,7 +236,7 @@ def fit(spark: SparkSession, labelled: DataFrame) -> ToxicityModel:
     x = np.stack([table.column(k + 1).to_numpy() for k in range(SIGNS)], axis=1)
     toxic = table.column("label").to_numpy().astype(float)
     weights = _logistic(x, toxic) if len(x) else np.zeros(SIGNS + 1)
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    counts = totals or {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if 0 < toxic.sum() < len(toxic):
         weights[-1] += np.log(counts[1] / counts[0]) - np.log(toxic.sum() / (len(toxic) - toxic.sum()))
     return ToxicityModel(learn_lexicon(sample), weights)

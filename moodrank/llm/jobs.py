@@ -112,4 +112,4 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = lm.fit(spark, docs.filter(_part(7) != 2))
     found = lm.score(spark, docs, model)
-    return found.select("doc_id", (_part(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+    return found.select("doc_id", (_part(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score", "spelled_score")

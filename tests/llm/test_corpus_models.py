@@ -123,6 +123,27 @@ def test_language_model_sums_to_one_and_knows_its_corpus(spark, rng):
         own = [*(text or "").lower().split(), None]
         assert (found[i]["n_tokens"], found[i]["n_known"]) == (len(own), sum(w in counts for w in own))
         assert found[i]["base_score"] == pytest.approx(sum(np.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in own))
+        if all(w in counts for w in own):
+            assert found[i]["spelled_score"] == pytest.approx(found[i]["score"])
+
+
+def test_language_model_beats_word_counts_on_unseen_texts(spark, rng):
+    made_up = [invented_text(rng, 1) for _ in range(40)]
+
+    def text() -> str:
+        at, words = rng.randrange(40), []
+        for _ in range(60):
+            at = (at + rng.choice([1, 1, 1, 7])) % 40
+            words.append(made_up[at])
+        return " ".join([*words, invented_text(rng, 1, "bb") + str(rng.random())])
+
+    docs = spark.createDataFrame([(i, text()) for i in range(120)], "doc_id long, text string")
+    found = lm.score(spark, docs.filter("doc_id >= 100"), lm.fit(spark, docs.filter("doc_id < 100"))).collect()
+    assert len(found) == 20
+    for r in found:
+        assert r["n_known"] == r["n_tokens"] - 1
+        assert r["score"] > r["base_score"]
+        assert r["spelled_score"] < r["score"]
 
 
 def test_vector_links_equal_brute_force(spark, monkeypatch):

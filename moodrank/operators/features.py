@@ -174,9 +174,16 @@ def is_missing(column: str, zero_missing: bool) -> Column:
     return (c.isNull() | (c == 0)) if zero_missing else c.isNull()
 
 
+#: Most levels that become columns of their own; encode a wider category by its rates.
+MOST_LEVELS = 1000
+
+
 def fit_levels(train: DataFrame, column: str) -> list:
-    """Sorted distinct non-null training levels of a category (a small list)."""
-    return sorted(r[0] for r in train.select(column).where(F.col(column).isNotNull()).distinct().collect())
+    """Sorted distinct non-null training levels of a category; more than ``MOST_LEVELS`` are an error."""
+    levels = train.select(column).where(F.col(column).isNotNull()).distinct().limit(MOST_LEVELS + 1).collect()
+    if len(levels) > MOST_LEVELS:
+        raise ValueError(f"{column} has over {MOST_LEVELS} levels, too many for one column each")
+    return sorted(r[0] for r in levels)
 
 
 def one_hot(column: str | Column, levels: Sequence, prefix: str) -> dict[str, Column]:

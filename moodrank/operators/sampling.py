@@ -3,8 +3,8 @@
 Membership is decided by a seeded hash of the group key, so the same seed
 and input give the same sample on any partitioning.  Exact sample sizes
 avoid a global ``row_number``: keys are counted per hash prefix (at most
-65,536 small counts reach the driver), whole prefixes below the cut are kept
-and only the keys of the one boundary prefix are ranked.
+65,536 small counts reach the driver) and only the one prefix that holds the
+last chosen key is sorted to find where the sample ends.
 """
 
 from __future__ import annotations
@@ -12,74 +12,52 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodrank import functions as X
 
 _PREFIX_CHARS = 4
 
-#: Most boundary-prefix keys joined by broadcast.  A prefix holds about
-#: ``G / 65536`` keys, so this covers over 10^11 groups; beyond it the slice
-#: is joined by shuffle instead.
-EDGE_BROADCAST_LIMIT = 2_000_000
-
 
 @dataclass
 class GroupPick:
     """Which groups a seeded draw chose, as a rule rather than a key list.
 
-    A key is chosen when its hash prefix sorts before ``boundary``, or when it
-    is one of the ``edge_size`` keys taken from the boundary prefix itself.
-    Tagging rows therefore needs no join with the full key set, only with the
-    small boundary slice.
+    A key is chosen when its hash sorts no later than ``cutoff``, so tagging
+    rows is a plain filter: no join, no shuffle and no list of keys.
     """
 
     key: str
     seed: int | str
-    boundary: str | None
-    edge: DataFrame
-    edge_size: int
-
-    def prefix(self) -> Column:
-        return F.substring(X.seeded_order(self.seed, self.key), 1, _PREFIX_CHARS)
+    cutoff: str | None
 
     def tag(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` plus a boolean column ``name``: is the row's group chosen?"""
-        if self.boundary is None:
+        if self.cutoff is None:
             return rows.withColumn(name, F.lit(False))
-        edge = self.edge.select(self.key, F.lit(True).alias("_edge"))
-        if self.edge_size <= EDGE_BROADCAST_LIMIT:
-            edge = F.broadcast(edge)
-        joined = rows.join(edge, self.key, "left")
-        chosen = (self.prefix() < F.lit(self.boundary)) | F.coalesce(F.col("_edge"), F.lit(False))
-        return joined.select(*[F.col(c) for c in rows.columns], chosen.alias(name))
+        return rows.withColumn(name, X.seeded_order(self.seed, self.key) <= F.lit(self.cutoff))
 
 
 def plan_pick(keys: DataFrame, key: str, fraction: float, seed: int | str) -> GroupPick:
     """Choose exactly ``floor(fraction * G)`` of the ``G`` distinct keys by seeded hash.
 
     ``keys`` may hold repeats.  Only the per-prefix key counts (at most
-    65,536 rows) are collected.
+    65,536 rows) and the hash of the last chosen key are collected.
     """
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    h = X.seeded_order(seed, key)
-    hashed = distinct.select(key, h.alias("_h")).withColumn("_p", F.substring("_h", 1, _PREFIX_CHARS))
-    counts = sorted((r["_p"], r["count"]) for r in hashed.groupBy("_p").count().collect())
-    total = sum(c for _, c in counts)
-    need = math.floor(fraction * total)
+    hashes = keys.where(F.col(key).isNotNull()).select(X.seeded_order(seed, key).alias("_h")).distinct()
+    prefix = F.substring("_h", 1, _PREFIX_CHARS)
+    counts = sorted((r["_p"], r["count"]) for r in hashes.groupBy(prefix.alias("_p")).count().collect())
+    need = math.floor(fraction * sum(c for _, c in counts))
     if need <= 0:
-        return GroupPick(key, seed, None, distinct.limit(0), 0)
+        return GroupPick(key, seed, None)
     before = 0
-    boundary, remaining = counts[-1][0], need
-    for prefix, c in counts:
+    for boundary, c in counts:
         if before + c >= need:
-            boundary, remaining = prefix, need - before
             break
         before += c
-    edge = hashed.where(F.col("_p") == boundary)
-    ranked = edge.withColumn("_r", F.row_number().over(Window.partitionBy("_p").orderBy("_h", key)))
-    return GroupPick(key, seed, boundary, ranked.where(F.col("_r") <= remaining).select(key), remaining)
+    last = hashes.where(prefix == boundary).orderBy("_h").offset(need - before - 1).first()
+    return GroupPick(key, seed, last["_h"])
 
 
 def pick_groups(keys: DataFrame, key: str, fraction: float, seed: int | str) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Seeded whole-group sampling: exact sizes, disjoint sides, same groups on every join path."""
+"""Seeded whole-group sampling: exact sizes, disjoint sides, same groups on any partitioning."""
 
 from __future__ import annotations
 
+import hashlib
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from moodrank.operators import features as FE
 from moodrank.operators import sampling as SA
 
 
@@ -35,12 +38,25 @@ def test_holdout_sizes_and_disjoint_sides(spark):
     assert split.where(F.col("split") != "train_sample").count() == rows.count()
 
 
-def test_boundary_slice_by_shuffle_picks_the_same_groups(spark, monkeypatch):
+def test_chosen_groups_are_the_first_by_hash_on_any_partitioning(spark):
+    rows = _rows(spark).where(F.col("g").isNotNull())
+    first = sorted(range(1, 301), key=lambda g: hashlib.md5(f"9:{g}".encode()).hexdigest())[:75]
+    for parts in (1, 7):
+        assert _sides(SA.holdout_split(rows.repartition(parts), "g", 0.25, 0.5, seed=9))["test"] == set(first)
+
+
+def test_tagging_groups_joins_nothing(spark):
     rows = _rows(spark)
-    broadcast = _sides(SA.holdout_split(rows.where(F.col("g").isNotNull()), "g", 0.25, 0.5, seed=9))
-    monkeypatch.setattr(SA, "EDGE_BROADCAST_LIMIT", 0)
-    shuffled = _sides(SA.holdout_split(rows.where(F.col("g").isNotNull()), "g", 0.25, 0.5, seed=9))
-    assert broadcast == shuffled
+    plan = SA.plan_pick(rows, "g", 0.25, 9).tag(rows, "chosen")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_too_many_levels_are_an_error(spark, monkeypatch):
+    rows = spark.createDataFrame([("b",), ("a",), (None,), ("a",), ("c",)], "c string")
+    assert FE.fit_levels(rows, "c") == ["a", "b", "c"]
+    monkeypatch.setattr(FE, "MOST_LEVELS", 2)
+    with pytest.raises(ValueError):
+        FE.fit_levels(rows, "c")
 
 
 def test_sample_groups_keeps_whole_groups(spark):

@@ -20,12 +20,13 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodrank import functions as X
+from moodrank.models import boosting as BO
 from moodrank.models import extra_trees as ET
 from moodrank.models import networks as NN
 from moodrank.models import numeric as N
@@ -645,8 +646,12 @@ def ranking_matrix(spark: SparkSession, folder: str, downsample: int | None = 7,
     return fitted, stored[0], stored[1]
 
 
+def _ranking_forest(train: DataFrame, label: str, trees: int = 100) -> RandomForestRegressionModel:
+    return RandomForestRegressor(numTrees=trees, maxDepth=10, minInstancesPerNode=5, labelCol=label, featuresCol="features", seed=SEED).fit(_vectors(train.withColumnRenamed("features", "x")))
+
+
 def _forest_scores(train: DataFrame, test: DataFrame, label: str, out: str, trees: int = 100, run_dir: str | None = None) -> DataFrame:
-    model = RandomForestRegressor(numTrees=trees, maxDepth=10, minInstancesPerNode=5, labelCol=label, featuresCol="features", seed=SEED).fit(_vectors(train.withColumnRenamed("features", "x")))
+    model = _ranking_forest(train, label, trees)
     if run_dir:
         model.write().overwrite().save(os.path.join(run_dir, "model"))
     return model.transform(_vectors(test.withColumnRenamed("features", "x"))).withColumnRenamed("prediction", out)
@@ -689,47 +694,48 @@ def lambda_forest_ranker(spark: SparkSession, folder: str, k: int = 10) -> DataF
     return _forest_scores(target, test, "target", "score").select("srch_id", "prop_id", "score")
 
 
-def lambdamart_ranker(spark: SparkSession, folder: str, max_rounds: int = 40, patience: int = 50, shrinkage: float = 0.1, k: int = NDCG_K) -> DataFrame:
-    """Boosted regression trees on LambdaRank gradients with NDCG@38 early stopping.
+def boosted_ranker(spark: SparkSession, folder: str, patience: int = 50, shrinkage: float = 0.1, k: int = NDCG_K) -> tuple[list[BO.Tree], DataFrame, list[str]]:
+    """Boosted trees on LambdaRank gradients: (trees up to the best round, search lists, feature names).
 
     Training searches are the train split minus its sample, validation the
-    train sample.  Every round fits a tree of at most 4 leaves (depth 2,
-    min 50 rows per leaf) to the negated gradients at the current scores,
-    adds it with shrinkage, stores the model and the new scores (cutting the
-    lineage), and scores the validation searches.  The best round's test
-    scores are returned; the round report is stored beside them.
+    train sample.  Trees of at most 7 leaves are added until the validation
+    NDCG has not risen for ``patience`` rounds.  Every tree and the report of
+    all rounds are stored in the run folder.
     """
     run_dir = work_dir(spark, "lambdamart")
     split = R.stored_split(spark, folder)
     fitted, rows = R.cleaned(spark, folder, "null_count", split=split)
-    sample = split.where(F.col("split") == "train_sample").select("srch_id").distinct()
-    m = R.matrix(fitted, rows).withColumn("features", array_to_vector("features"))
-    m = m.join(sample.withColumn("_s", F.lit(True)), "srch_id", "left")
+    names = fitted.features(rows)
+    sample = split.where(F.col("split") == "train_sample").select("srch_id").distinct().withColumn("_s", F.lit(True))
     role = F.when(F.col("split") == "test", "test").when(F.col("_s"), "valid").otherwise("train")
-    state = m.select("srch_id", "prop_id", role.alias("role"), F.col("label").alias("relevance"), "features", F.lit(0.0).alias("score"))
-    path = os.path.join(run_dir, "scores", "round=0")
-    state.write.mode("overwrite").parquet(path)
-    state = spark.read.parquet(path)
-    best_round, best_ndcg, report = 0, -1.0, []
-    for rnd in range(1, max_rounds + 1):
-        train = state.where(F.col("role") == "train")
-        lam = RK.lambda_gradients(train, "score", "relevance", "rank", k)
-        target = train.join(lam, ["srch_id", "prop_id"]).withColumn("target", -F.col("lambdarank"))
-        tree = DecisionTreeRegressor(maxDepth=2, minInstancesPerNode=50, labelCol="target", featuresCol="features", seed=SEED + rnd).fit(target)
-        tree.write().overwrite().save(os.path.join(run_dir, "model", f"round={rnd}"))
-        step = tree.transform(state).select("srch_id", "prop_id", "role", "relevance", "features", (F.col("score") + F.lit(shrinkage) * F.col("prediction")).alias("score"))
-        path = os.path.join(run_dir, "scores", f"round={rnd}")
-        step.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
-        valid = RK.ndcg_per_query(state.where(F.col("role") == "valid"), "score", "relevance", k).agg(F.avg("ndcg")).first()[0] or 0.0
-        report.append((rnd, float(valid)))
-        if valid > best_ndcg:
-            best_round, best_ndcg = rnd, valid
-        elif rnd - best_round >= patience:
-            break
-    spark.createDataFrame(report, "round int, valid_ndcg double").withColumn("best_round", F.lit(best_round)).write.mode("overwrite").parquet(os.path.join(run_dir, "report"))
-    best = spark.read.parquet(os.path.join(run_dir, "scores", f"round={best_round}"))
-    return best.where(F.col("role") == "test").select("srch_id", "prop_id", "score")
+    matrix = R.matrix(fitted, rows).join(sample, "srch_id", "left").select("srch_id", "prop_id", role.alias("role"), "label", "features")
+    matrix.write.parquet(os.path.join(run_dir, "matrix"))
+    BO.search_bins(spark.read.parquet(os.path.join(run_dir, "matrix")), len(names)).write.parquet(os.path.join(run_dir, "lists"))
+    lists = spark.read.parquet(os.path.join(run_dir, "lists"))
+    trees, report = BO.fit(spark, lists, len(names), run_dir, patience, shrinkage, k)
+    rounds = spark.createDataFrame(report, "round int, valid_ndcg double")
+    rounds.withColumn("best_round", F.lit(len(trees))).write.parquet(os.path.join(run_dir, "report"))
+    return trees, lists, names
+
+
+def lambdamart_ranker(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out searches scored by boosted trees on LambdaRank gradients, stopped early by NDCG@38."""
+    trees, lists, names = boosted_ranker(spark, folder)
+    return BO.score(lists.where(F.col("role") == "test"), trees, len(names))
+
+
+def ranking_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each feature in the error reduction of the pointwise forest and of the boosted ranker.
+
+    Shares sum to 1 for each model; a feature that no tree splits on has 0.
+    """
+    trees, _, names = boosted_ranker(spark, folder)
+    _, train, _ = ranking_matrix(spark, folder)
+    shares = {"pointwise_forest": _ranking_forest(train, "label").featureImportances.toArray(), "lambdamart": BO.importances(trees, len(names))}
+    records = [(model, name, float(v)) for model, values in shares.items() for name, v in zip(names, values)]
+    order = Window.partitionBy("model").orderBy(F.col("importance").desc(), "feature")
+    table = spark.createDataFrame(records, "model string, feature string, importance double")
+    return table.withColumn("rank", F.row_number().over(order))
 
 
 def pairwise_ranker(spark: SparkSession, folder: str, features: Sequence[str] = ("prop_starrating", "prop_review_score", "prop_location_score1", "price_usd"), trees: int = 50) -> DataFrame:

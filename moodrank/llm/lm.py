@@ -11,10 +11,8 @@ word read is the state in which the next word starts.  There the automaton first
 tries the state's own arc, fails to the word's arc whatever came before, and from
 there to the spelling of new words.
 
-The score takes a new word for one of as many new words as training had distinct
-ones, all equally likely.  That is how the baseline sees them, so the two can be
-compared on texts with words that training did not hold.  The spelled score goes by
-the new words' spelling; under it the probabilities of all texts sum to one.
+A new word is as likely as its spelling, so the probabilities of all texts sum to
+one, and a plausible new word scores above gibberish.
 
 The word table grows with the corpus and is never gathered: documents are dealt
 into blocks, each block asks for the counts of its own words, and the answers are
@@ -200,8 +198,7 @@ def state_gains(docs: DataFrame, frequent: pa.Array, anywhere: np.ndarray) -> np
 class LanguageModel:
     """``words``: key and n of every training word; ``total`` tokens and ``distinct`` ones, ends counted.
 
-    ``unseen`` is the weight of the failure arc at the start of a word, in tokens,
-    and ``new`` the share of it that spells words not seen in training;
+    ``unseen`` is the weight of the failure arc at the start of a word, in tokens;
     ``frequent`` are the words with states and ``gains`` their arcs.
     """
 
@@ -211,26 +208,23 @@ class LanguageModel:
     total: int
     distinct: int
     unseen: float
-    new: float
     frequent: pa.Array
     gains: np.ndarray
 
 
-def _failure_weight(spark: SparkSession, words: DataFrame, automaton: Automaton, total: int, distinct: int) -> tuple[float, float]:
-    """The weight under which every training token, left out in turn, is likeliest, and the share of it left for new words."""
+def _failure_weight(spark: SparkSession, words: DataFrame, automaton: Automaton, total: int, distinct: int) -> float:
+    """The weight under which every training token, left out in turn, is likeliest."""
     shared, tried = spark.sparkContext.broadcast(automaton), np.array(FAILURE_WEIGHTS) * distinct
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, spelling = batch.column(1).to_numpy()[:, None], 10.0 ** shared.value.spell(batch.column(0))[:, None]
             likely = (n * np.log(np.maximum((n - 1 + tried * spelling) / (total - 1 + tried), 1e-300))).sum(axis=0)
-            known = pa.array(np.full(len(tried), spelling.sum()))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(tried))), pa.array(likely), known], ["k", "likely", "known"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(tried))), pa.array(likely)], ["k", "likely"])
 
-    found = words.select("word", "n").mapInArrow(work, "k long, likely double, known double").groupBy("k")
-    best = found.agg(F.sum("likely").alias("likely"), F.sum("known").alias("known")).orderBy(F.desc("likely")).first()
-    end = 10.0 ** automaton.weights(np.array([END]))[0]
-    return (float(tried[best["k"]]), max(1 - end - best["known"], 1e-9)) if best else (1.0, 1 - end)
+    found = words.select("word", "n").mapInArrow(work, "k long, likely double").groupBy("k")
+    best = found.agg(F.sum("likely").alias("likely")).orderBy(F.desc("likely")).first()
+    return float(tried[best["k"]]) if best else 1.0
 
 
 def fit(spark: SparkSession, docs: DataFrame) -> LanguageModel:
@@ -240,28 +234,27 @@ def fit(spark: SparkSession, docs: DataFrame) -> LanguageModel:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, distinct = total + texts, distinct + bool(texts)
     automaton = Automaton.build(stored(spark, spelling_counts(words), "lm"))
-    unseen, new = _failure_weight(spark, words, automaton, total, distinct)
+    unseen = _failure_weight(spark, words, automaton, total, distinct)
     top = words.filter(F.col("n") >= total * FREQUENT_SHARE).select("word", "n").toArrow().sort_by("word").combine_chunks()
     frequent = pa.array(top.column("word").to_pylist(), pa.string())
     spelling = 10.0 ** np.append(automaton.spell(frequent), automaton.weights(np.array([END])))
     anywhere = (np.append(top.column("n").to_numpy(), texts) + unseen * spelling) / (total + unseen)
     gains = state_gains(docs, frequent, np.append(anywhere, max(1 - anywhere.sum(), 0.0)))
-    return LanguageModel(automaton, words.select("key", "n"), texts, total, distinct, unseen, new, frequent, gains)
+    return LanguageModel(automaton, words.select("key", "n"), texts, total, distinct, unseen, frequent, gains)
 
 
 def score(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Scores of every whole text of ``docs``, one row per row.
 
     doc_id, ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
-    and log10 probabilities of the text: ``base_score`` (add-one word counts),
-    ``score`` (the automaton, new words being equally likely) and ``spelled_score``
-    (with the spelling of new words).  A null text is an empty one: only its end counts.
+    and log10 probabilities of the text: ``base_score`` (add-one word counts) and
+    ``score`` (the automaton).  A null text is an empty one: only its end counts.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(size // BLOCK_BYTES) + 1)
     dealt = docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.lit(blocks)).cast("int").alias("block"))
     dealt = dealt.repartition(blocks, "block")
-    shared = spark.sparkContext.broadcast((model.automaton, model.texts, model.total, model.distinct, model.unseen, model.new, model.frequent, model.gains))
+    shared = spark.sparkContext.broadcast((model.automaton, model.texts, model.total, model.distinct, model.unseen, model.frequent, model.gains))
 
     def ask(texts: pa.Table) -> pa.Table:
         keys = [_word_keys(coded_words(x.column("text"), SPACED)[2]) for b in texts.combine_chunks().to_batches() for x in slices(b)]
@@ -269,7 +262,7 @@ def score(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFra
         return pa.table({"block": pa.array(np.full(len(keys), texts.column("block")[0].as_py(), dtype=np.int32)), "key": keys})
 
     def answer(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        automaton, ends, total, distinct, unseen, new, frequent, gains = shared.value
+        automaton, ends, total, distinct, unseen, frequent, gains = shared.value
         keys, n = counts.column("key").to_numpy(), counts.column("n").to_numpy()
         order = np.argsort(keys)
         keys, n = np.append(keys[order], np.iinfo(np.int64).max), np.append(n[order], 0)
@@ -282,12 +275,11 @@ def score(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFra
             seen = np.where(keys[at] == own, n[at], 0)
             spelling = automaton.spell(names)
             spelled = np.log10(np.maximum((seen + unseen * 10.0**spelling) / (total + unseen), 1e-300))
-            event = np.where(seen > 0, spelled, np.log10(unseen * new / max(distinct, 1) / (total + unseen)))
-            each = np.stack([seen > 0, np.log10((seen + 1) / (total + distinct + 1)), event, spelled], axis=1)
+            each = np.stack([seen > 0, np.log10((seen + 1) / (total + distinct + 1)), spelled], axis=1)
             own = _frequent(names, frequent)[words]
             before, final = word_states(own, starts, len(frequent))
             each = each[words]
-            each[:, 2:] += gains[before, np.where(own >= 0, own, len(frequent) + 1)][:, None]
+            each[:, 2] += gains[before, np.where(own >= 0, own, len(frequent) + 1)]
             sums = per_text(each, starts)
             last = np.log10((ends + 1) / (total + distinct + 1))
             out.append(pa.table({
@@ -296,10 +288,9 @@ def score(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFra
                 "n_known": np.rint(sums[:, 0]).astype(np.int64) + (ends > 0),
                 "base_score": sums[:, 1] + last,
                 "score": sums[:, 2] + end + gains[final, len(frequent)],
-                "spelled_score": sums[:, 3] + end + gains[final, len(frequent)],
             }))
         return pa.concat_tables(out) if out else answer_schema.empty_table()
 
-    answer_schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("spelled_score", pa.float64())])
+    answer_schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
     asked = dealt.groupBy("block").applyInArrow(ask, "block int, key long").join(model.words, "key")
-    return dealt.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(answer, "doc_id long, n_tokens long, n_known long, base_score double, score double, spelled_score double")
+    return dealt.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(answer, "doc_id long, n_tokens long, n_known long, base_score double, score double")

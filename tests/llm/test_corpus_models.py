@@ -123,8 +123,6 @@ def test_language_model_sums_to_one_and_knows_its_corpus(spark, rng):
         own = [*(text or "").lower().split(), None]
         assert (found[i]["n_tokens"], found[i]["n_known"]) == (len(own), sum(w in counts for w in own))
         assert found[i]["base_score"] == pytest.approx(sum(np.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in own))
-        if all(w in counts for w in own):
-            assert found[i]["spelled_score"] == pytest.approx(found[i]["score"])
 
 
 def test_language_model_beats_word_counts_on_unseen_texts(spark, rng):
@@ -143,7 +141,13 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark, rng):
     for r in found:
         assert r["n_known"] == r["n_tokens"] - 1
         assert r["score"] > r["base_score"]
-        assert r["spelled_score"] < r["score"]
+
+
+def test_new_words_are_as_likely_as_their_spelling(spark, rng):
+    docs = spark.createDataFrame([(i, invented_text(rng, 40)) for i in range(80)], "doc_id long, text string")
+    new = [(0, "kalomi kalomitureka"), (1, "kalomi xqzwvkkpjqxzvwq"), (2, "kalomi xqzwvkkpjqxzvwqxqzwvkkpjqxzvwq")]  # made-up gibberish in the last two
+    found = {r["doc_id"]: r["score"] for r in lm.score(spark, spark.createDataFrame(new, "doc_id long, text string"), lm.fit(spark, docs)).collect()}
+    assert found[0] > found[1] + 5 > found[2] + 10
 
 
 def test_vector_links_equal_brute_force(spark, monkeypatch):

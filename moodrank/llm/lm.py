@@ -1,22 +1,18 @@
 """Score texts with a language model kept as a weighted backoff automaton.
 
-The model spells words byte by byte.  Its states are the last bytes of a word so
-far, and an arc reads one more byte.  Witten-Bell smoothing gives each seen n-gram
-an arc and each state a failure arc to the state one byte shorter, with the
-probability left for everything unseen there.  A text is read once from left to
-right; each byte takes the arc of its state or fails until one has it.  Words end
-with a space, the text with an end sign.  Above the spelling stand the whole words
-seen in training, and above those the states of frequent words: the latest frequent
-word read is the state in which the next word starts.  There the automaton first
-tries the state's own arc, fails to the word's arc whatever came before, and from
-there to the spelling of new words.
-
-A new word is as likely as its spelling, so the probabilities of all texts sum to
-one, and a plausible new word scores above gibberish.
-
-The word table grows with the corpus and is never gathered: documents are dealt
-into blocks, each block asks for the counts of its own words, and the answers are
-shuffled to it.  They also give a baseline of add-one word counts.
+The model reads a text word by word.  Its states are the word before, or the
+beginning of a text, and an arc reads the next word or the end.  Witten-Bell
+smoothing gives each word pair seen in training an arc and each state a failure arc,
+with the probability left for everything unseen there.  The failure arc leads to the
+words whatever came before, and from there another one to the spelling of new words,
+byte by byte, whose states are the last bytes of the word so far.  A new word is as
+likely as its spelling, so the probabilities of all texts sum to one, and a plausible
+new word scores above gibberish.
+
+All arcs and states are rows of one table, which grows with the corpus and is never
+gathered: documents are dealt into blocks, each block asks for the arcs and states
+that its own texts can use, and the answers are shuffled to it.  They also give a
+baseline of add-one word counts.
 """
 
 from __future__ import annotations
@@ -26,7 +22,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +31,15 @@ from moodrank.llm.words import SPACED, coded_words, per_text, slices
 
 #: Bytes in an n-gram: up to five of context and the next one.
 ORDER = 6
-#: n-grams rarer than this share of all read bytes have no arc of their own, so
-#: each order has at most the inverse number of arcs, whatever the corpus.
-LEAST_SHARE = 2.0**-20
 END = 3
-#: Words of at least this share of all tokens have states; there are at most 4,096.
-FREQUENT_SHARE = 2.0**-12
 #: Text in a block, unless there are more shuffle partitions than such blocks.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
+#: Seed of the hash that stands for a word.
+KEY_SEED = 42
+#: Stands for the end of a text and the beginning of the next; no word is a space.
+BREAK = int(np.uint64(xxhash.xxh64_intdigest(b" ", KEY_SEED)).astype(np.int64))
+#: Odd factor that tells the first word of a pair from the second.
+PAIR_FACTOR = 0x1E3779B97F4A7C15
 
 
 def spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,80 +63,121 @@ def spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, starts
 
 
-#: Seed with which Spark's ``xxhash64`` hashes a string.
-KEY_SEED = 42
-#: Weights tried for the failure arc at the start of a word, as multiples of the number of distinct words.
-FAILURE_WEIGHTS = tuple(3.0**k for k in range(-2, 8))
-
-
 def _word_keys(words: pa.Array) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w, KEY_SEED) for w in words.to_pylist()], dtype=np.uint64).view(np.int64)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word``, its hash ``key`` and its number ``n`` in all texts."""
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return before * np.int64(PAIR_FACTOR) + word
+
+
+def _arc(gram: np.ndarray, order: int) -> np.ndarray:
+    """Key of the arc that reads the last byte of an n-gram of this order."""
+    return gram & ((1 << 8 * order) - 1) | order << 48
+
+
+def _state(gram: np.ndarray, order: int) -> np.ndarray:
+    """Key of the state from which that arc leaves."""
+    return (gram & ((1 << 8 * order) - 1)) >> 8 | (order + 8) << 48
+
+
+@dataclass
+class Words:
+    """The words of some texts, each text followed by its end.
+
+    ``names`` are the distinct words and ``keys`` theirs with ``BREAK`` last;
+    ``word`` and ``before`` number them for every place, ``starts`` are the texts'
+    first places.
+    """
+
+    names: pa.Array
+    keys: np.ndarray
+    word: np.ndarray
+    before: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def read(cls, texts: pa.Array) -> Words:
+        words, starts, names = coded_words(texts, SPACED)
+        word = np.insert(words.astype(np.int64), starts[1:], len(names))
+        before = np.append(len(names), word[:-1])
+        return cls(names, np.append(_word_keys(names), BREAK), word, before, starts + np.arange(len(starts)))
+
+    def pairs(self) -> np.ndarray:
+        """The key of each place's word after the one before it."""
+        return _pair_keys(self.keys[self.before], self.keys[self.word])
+
+
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """``state``, ``key`` and number ``n`` of every word pair of all texts."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (x for b in batches for x in slices(b)):
-            words, _, distinct = coded_words(batch.column(0), SPACED)
-            yield pa.RecordBatch.from_arrays([distinct, pa.array(np.bincount(words, minlength=len(distinct)))], ["word", "n"])
+            words = Words.read(batch.column(0))
+            pairs, first, n = np.unique(words.pairs(), return_index=True, return_counts=True)
+            state = words.keys[words.before[first]]
+            order = np.argsort(state)
+            yield pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (state, pairs, n)], ["state", "key", "n"])
 
-    counts = docs.select("text").mapInArrow(work, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return counts.select("word", F.xxhash64("word").alias("key"), "n")
+    pairs = docs.select("text").mapInArrow(work, "state long, key long, n long")
+    return pairs.groupBy("state", "key").agg(F.sum("n").alias("n"))
 
 
-def spelling_counts(words: DataFrame) -> DataFrame:
+def spelling_counts(docs: DataFrame) -> DataFrame:
     """``key`` and ``n`` of the n-grams in distinct words, each word counted once: it stands for words yet unseen."""
 
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (x for b in batches for x in slices(b)):
+            yield pa.RecordBatch.from_arrays([coded_words(batch.column(0), SPACED)[2]], ["word"])
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams, n = np.unique(spelled(batch.column(0))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["key", "n"])
 
-    return words.select("word").mapInArrow(work, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    words = docs.select("text").mapInArrow(names, "word string").distinct()
+    return words.mapInArrow(work, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def spelling_arcs(spark: SparkSession, grams: DataFrame) -> DataFrame:
+    """Arcs and states of all orders from n-grams of full order; the end sign counts as one more word."""
+    every = grams.select("key", "n").union(spark.createDataFrame([(END, 1)], "key long, n long"))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gram, n = batch.column(0).to_numpy(), batch.column(1)
+            for order in range(1, ORDER + 1):
+                yield pa.RecordBatch.from_arrays([pa.array(_state(gram, order)), pa.array(_arc(gram, order)), n], ["state", "key", "n"])
+
+    return every.mapInArrow(work, "state long, key long, n long").groupBy("state", "key").agg(F.sum("n").alias("n"))
+
+
+def with_states(arcs: DataFrame) -> DataFrame:
+    """``key``, ``n`` and ``kinds`` of all arcs and of their states: how often one was read, and its number of arcs."""
+    states = arcs.groupBy(F.col("state").alias("key")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds"))
+    return arcs.select("key", "n", F.lit(0).cast("long").alias("kinds")).union(states)
 
 
-@dataclass
 class Automaton:
-    """Per order the arcs (sorted n-grams and their weights) and the failure weights of the states."""
+    """Arcs and states by key: all of them, or those that some texts can use."""
 
-    arcs: list[tuple[np.ndarray, np.ndarray]]
-    fails: list[tuple[np.ndarray, np.ndarray]]
+    def __init__(self, table: pa.Table) -> None:
+        keys, n, kinds = (table.column(c).to_numpy() for c in ("key", "n", "kinds"))
+        order = np.argsort(keys)
+        self.keys, self.n, self.kinds = np.append(keys[order], np.iinfo(np.int64).max), np.append(n[order], 0), np.append(kinds[order], 0)
 
-    @classmethod
-    def build(cls, grams: DataFrame) -> Automaton:
-        """From all n-grams of full order with their counts ``n``; the end sign counts as one more word."""
-        total = (grams.agg(F.sum("n")).first()[0] or 0) + 1
-        orders = F.explode(F.sequence(F.lit(1), F.lit(ORDER)))
-        every = grams.select("key", "n").union(grams.sparkSession.createDataFrame([(END, 1)], "key long, n long"))
-        every = every.select(orders.alias("k"), "key", "n")
-        masks = F.element_at(F.array(*(F.lit((1 << 8 * k) - 1) for k in range(1, ORDER + 1))), F.col("k"))
-        every = every.groupBy("k", F.col("key").bitwiseAND(masks).alias("key")).agg(F.sum("n").alias("n"))
-        state = F.shiftright("key", 8)
-        states = every.groupBy("k", state.alias("state")).agg(F.sum("n").alias("seen"), F.count(F.lit(1)).alias("kinds"))
-        kept = every.filter(F.col("n") >= total * LEAST_SHARE).withColumn("state", state).join(states, ["k", "state"])
-        table = kept.select("k", "key", "state", (F.col("n") / (F.col("seen") + F.col("kinds"))).alias("weight")).toArrow()
-        k, key, state, weight = (table.column(i).to_numpy() for i in range(4))
-        arcs, fails = [], []
-        for order in range(1, ORDER + 1):
-            own = np.flatnonzero(k == order)
-            own = own[np.argsort(key[own])]
-            arcs.append((key[own], weight[own]))
-            states, at = np.unique(state[own], return_inverse=True)
-            fails.append((states, 1 - np.bincount(at, weight[own], minlength=len(states))))
-        return cls(arcs, fails)
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``n`` and ``kinds`` of each key, 0 for one that training did not see."""
+        at = np.searchsorted(self.keys, keys)
+        known = self.keys[at] == keys
+        return np.where(known, self.n[at], 0), np.where(known, self.kinds[at], 0)
 
     def weights(self, grams: np.ndarray) -> np.ndarray:
         """Log10 probability of the last byte of each n-gram after the bytes before it."""
         chance = np.full(len(grams), 1 / 256)
-        for order, ((keys, weight), (states, fail)) in enumerate(zip(self.arcs, self.fails), 1):
-            if len(keys) == 0:
-                continue
-            own = grams & ((1 << 8 * order) - 1)
-            at = np.minimum(np.searchsorted(states, own >> 8), len(states) - 1)
-            chance *= np.where(states[at] == own >> 8, fail[at], 1.0)
-            at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-            chance += np.where(keys[at] == own, weight[at], 0.0)
+        for order in range(1, ORDER + 1):
+            (seen, kinds), (n, _) = self.find(_state(grams, order)), self.find(_arc(grams, order))
+            chance = np.where(seen > 0, (n + kinds * chance) / np.maximum(seen + kinds, 1), chance)
         return np.log10(chance)
 
     def spell(self, words: pa.Array) -> np.ndarray:
@@ -149,98 +186,32 @@ class Automaton:
         distinct, at = np.unique(grams, return_inverse=True)
         return per_text(self.weights(distinct)[at], starts)
 
-
-def word_states(frequent: np.ndarray, starts: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
-    """The state before each word and at the end of each text.
-
-    ``frequent`` has each word's number among the frequent words or -1; a text
-    begins in state ``start``.
-    """
-    latest = np.append(-1, np.maximum.accumulate(np.where(frequent >= 0, np.arange(len(frequent)), -1)))
-
-    def state(at: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        return np.where(latest[at] >= begin, np.append(frequent, start)[latest[at]], start)
-
-    return state(np.arange(len(frequent)), np.repeat(starts[:-1], np.diff(starts))), state(starts[1:], starts[:-1])
-
-
-def _frequent(names: pa.Array, frequent: pa.Array) -> np.ndarray:
-    return pc.fill_null(pc.index_in(names, value_set=frequent), -1).to_numpy(zero_copy_only=False).astype(np.int64)
-
-
-def state_gains(docs: DataFrame, frequent: pa.Array, anywhere: np.ndarray) -> np.ndarray:
-    """Log10 of how much likelier a word is in a state than ``anywhere``, which has the columns' probabilities.
-
-    Rows are the frequent words and the beginning of a text; columns the frequent
-    words, the end, and all other words together.
-    """
-    k = len(frequent)
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (x for b in batches for x in slices(b)):
-            words, starts, names = coded_words(batch.column(0), SPACED)
-            own = _frequent(names, frequent)[words]
-            before, last = word_states(own, starts, k)
-            pairs = np.concatenate([before * (k + 2) + np.where(own >= 0, own, k + 1), last * (k + 2) + k])
-            pairs, n = np.unique(pairs, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
-    found = docs.select("text").mapInArrow(work, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros((k + 1) * (k + 2))
-    seen[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    seen = seen.reshape(k + 1, k + 2)
-    kinds = (seen > 0).sum(axis=1, keepdims=True) + 1
-    chance = (seen + kinds * anywhere) / (seen.sum(axis=1, keepdims=True) + kinds)
-    return np.where(anywhere > 0, np.log10(np.maximum(chance, 1e-300) / np.maximum(anywhere, 1e-300)), 0.0)
+    def read(self, words: Words, total: int, distinct: int) -> np.ndarray:
+        """Log10 probability of the word or end at each place after the word before it."""
+        n, kinds = self.find(words.keys)
+        with np.errstate(divide="ignore"):
+            new = np.append(self.spell(words.names), self.weights(np.array([END]))) * np.log(10)
+            alone = np.logaddexp(np.log(n), np.log(max(distinct, 1)) + new) - np.log(total + max(distinct, 1))
+            seen, ways = n[words.before], np.maximum(kinds[words.before], 1)
+            pair = np.log(self.find(words.pairs())[0])
+        return (np.logaddexp(pair, np.log(ways) + alone[words.word]) - np.log(seen + ways)) / np.log(10)
 
 
 @dataclass
 class LanguageModel:
-    """``words``: key and n of every training word; ``total`` tokens and ``distinct`` ones, ends counted.
-
-    ``unseen`` is the weight of the failure arc at the start of a word, in tokens;
-    ``frequent`` are the words with states and ``gains`` their arcs.
-    """
+    """``arcs``: key, n and kinds of every arc and state; ``total`` tokens and ``distinct`` ones, ends counted."""
 
-    automaton: Automaton
-    words: DataFrame
-    texts: int
+    arcs: DataFrame
     total: int
     distinct: int
-    unseen: float
-    frequent: pa.Array
-    gains: np.ndarray
-
-
-def _failure_weight(spark: SparkSession, words: DataFrame, automaton: Automaton, total: int, distinct: int) -> float:
-    """The weight under which every training token, left out in turn, is likeliest."""
-    shared, tried = spark.sparkContext.broadcast(automaton), np.array(FAILURE_WEIGHTS) * distinct
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, spelling = batch.column(1).to_numpy()[:, None], 10.0 ** shared.value.spell(batch.column(0))[:, None]
-            likely = (n * np.log(np.maximum((n - 1 + tried * spelling) / (total - 1 + tried), 1e-300))).sum(axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(tried))), pa.array(likely)], ["k", "likely"])
-
-    found = words.select("word", "n").mapInArrow(work, "k long, likely double").groupBy("k")
-    best = found.agg(F.sum("likely").alias("likely")).orderBy(F.desc("likely")).first()
-    return float(tried[best["k"]]) if best else 1.0
 
 
 def fit(spark: SparkSession, docs: DataFrame) -> LanguageModel:
     """Learn from every whole text of ``docs``; a null text is an empty one."""
-    words = stored(spark, word_counts(docs), "lm")
-    texts = docs.count()
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    total, distinct = total + texts, distinct + bool(texts)
-    automaton = Automaton.build(stored(spark, spelling_counts(words), "lm"))
-    unseen = _failure_weight(spark, words, automaton, total, distinct)
-    top = words.filter(F.col("n") >= total * FREQUENT_SHARE).select("word", "n").toArrow().sort_by("word").combine_chunks()
-    frequent = pa.array(top.column("word").to_pylist(), pa.string())
-    spelling = 10.0 ** np.append(automaton.spell(frequent), automaton.weights(np.array([END])))
-    anywhere = (np.append(top.column("n").to_numpy(), texts) + unseen * spelling) / (total + unseen)
-    gains = state_gains(docs, frequent, np.append(anywhere, max(1 - anywhere.sum(), 0.0)))
-    return LanguageModel(automaton, words.select("key", "n"), texts, total, distinct, unseen, frequent, gains)
+    pairs = stored(spark, pair_counts(docs), "lm")
+    spelling = stored(spark, spelling_arcs(spark, spelling_counts(docs)), "lm")
+    total, distinct = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_distinct("state")).first()
+    return LanguageModel(with_states(pairs).union(with_states(spelling)), total, distinct)
 
 
 def score(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -254,43 +225,33 @@ def score(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFra
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(size // BLOCK_BYTES) + 1)
     dealt = docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.lit(blocks)).cast("int").alias("block"))
     dealt = dealt.repartition(blocks, "block")
-    shared = spark.sparkContext.broadcast((model.automaton, model.texts, model.total, model.distinct, model.unseen, model.frequent, model.gains))
+    total, distinct = model.total, model.distinct
 
     def ask(texts: pa.Table) -> pa.Table:
-        keys = [_word_keys(coded_words(x.column("text"), SPACED)[2]) for b in texts.combine_chunks().to_batches() for x in slices(b)]
+        keys = []
+        for words in (Words.read(x.column("text")) for b in texts.combine_chunks().to_batches() for x in slices(b)):
+            grams = np.unique(np.append(spelled(words.names)[0], END))
+            spelling = [f(grams, order) for f in (_arc, _state) for order in range(1, ORDER + 1)]
+            keys.append(np.unique(np.concatenate([words.keys, words.pairs(), *spelling])))
         keys = np.unique(np.concatenate(keys))
         return pa.table({"block": pa.array(np.full(len(keys), texts.column("block")[0].as_py(), dtype=np.int32)), "key": keys})
 
-    def answer(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        automaton, ends, total, distinct, unseen, frequent, gains = shared.value
-        keys, n = counts.column("key").to_numpy(), counts.column("n").to_numpy()
-        order = np.argsort(keys)
-        keys, n = np.append(keys[order], np.iinfo(np.int64).max), np.append(n[order], 0)
-        end = np.log10((ends + unseen * 10.0 ** automaton.weights(np.array([END]))[0]) / (total + unseen))
-        out = []
+    def answer(texts: pa.Table, arcs: pa.Table) -> pa.Table:
+        automaton, out = Automaton(arcs), []
         for batch in (x for b in texts.combine_chunks().to_batches() for x in slices(b)):
-            words, starts, names = coded_words(batch.column("text"), SPACED)
-            own = _word_keys(names)
-            at = np.searchsorted(keys, own)
-            seen = np.where(keys[at] == own, n[at], 0)
-            spelling = automaton.spell(names)
-            spelled = np.log10(np.maximum((seen + unseen * 10.0**spelling) / (total + unseen), 1e-300))
-            each = np.stack([seen > 0, np.log10((seen + 1) / (total + distinct + 1)), spelled], axis=1)
-            own = _frequent(names, frequent)[words]
-            before, final = word_states(own, starts, len(frequent))
-            each = each[words]
-            each[:, 2] += gains[before, np.where(own >= 0, own, len(frequent) + 1)]
-            sums = per_text(each, starts)
-            last = np.log10((ends + 1) / (total + distinct + 1))
+            words = Words.read(batch.column("text"))
+            seen = automaton.find(words.keys)[0]
+            each = np.stack([seen > 0, np.log10((seen + 1) / (total + distinct + 1))], axis=1)[words.word]
+            sums = per_text(np.column_stack([each, automaton.read(words, total, distinct)]), words.starts)
             out.append(pa.table({
                 "doc_id": batch.column("doc_id"),
-                "n_tokens": np.diff(starts) + 1,
-                "n_known": np.rint(sums[:, 0]).astype(np.int64) + (ends > 0),
-                "base_score": sums[:, 1] + last,
-                "score": sums[:, 2] + end + gains[final, len(frequent)],
+                "n_tokens": np.diff(words.starts),
+                "n_known": np.rint(sums[:, 0]).astype(np.int64),
+                "base_score": sums[:, 1],
+                "score": sums[:, 2],
             }))
         return pa.concat_tables(out) if out else answer_schema.empty_table()
 
     answer_schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    asked = dealt.groupBy("block").applyInArrow(ask, "block int, key long").join(model.words, "key")
+    asked = dealt.groupBy("block").applyInArrow(ask, "block int, key long").join(model.arcs, "key")
     return dealt.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(answer, "doc_id long, n_tokens long, n_known long, base_score double, score double")

@@ -1,6 +1,7 @@
 """Learned operators: exact sums against enumeration, and accuracy on texts held out."""
 
 import itertools
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -107,10 +108,11 @@ def test_language_model_sums_to_one_and_knows_its_corpus(spark, rng):
     docs = [(i, invented_text(rng, 40)) for i in range(80)] + [(80, None), (81, ""), (82, "ab ab AB")]
     table = spark.createDataFrame(docs, "doc_id long, text string")
     model = lm.fit(spark, table)
+    automaton = lm.Automaton(model.arcs.toArrow())
     contexts = [b"", b"k", b"ka", b"lomi", b"zzz"]
     for before in contexts:
         high = sum(b << 8 * (i + 1) for i, b in enumerate(reversed(before[-5:])))
-        assert (10 ** model.automaton.weights(np.array([high | b for b in range(256)]))).sum() == pytest.approx(1)
+        assert (10 ** automaton.weights(np.array([high | b for b in range(256)]))).sum() == pytest.approx(1)
     other = [(1000, invented_text(rng, 40)), (1001, invented_text(rng, 40, "bb")), (1002, None)]
     found = {r["doc_id"]: r for r in lm.score(spark, spark.createDataFrame(other, "doc_id long, text string"), model).collect()}
     assert found[1000]["score"] > found[1001]["score"]
@@ -143,6 +145,32 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark, rng):
         assert r["score"] > r["base_score"]
 
 
+def test_every_word_has_a_state_however_rare(spark, rng):
+    rare = [(f"left{i}", f"right{i}") for i in range(6000)]  # each pair once, none of its words a thousandth of the tokens
+    docs = [(i, " ".join(w for pair in rare[i::60] for w in pair)) for i in range(60)]
+    model = lm.fit(spark, spark.createDataFrame(docs, "doc_id long, text string"))
+    texts = {0: "left7 right7", 1: "left7 right8", 2: "left7 left9"}
+    found = {r["doc_id"]: r for r in lm.score(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), model).collect()}
+    assert found[0]["base_score"] == pytest.approx(found[1]["base_score"])
+    assert found[0]["score"] > found[1]["score"] + 3
+
+    automaton, pairs, single = lm.Automaton(model.arcs.toArrow()), Counter(), Counter()
+    for _, text in docs:
+        words = [None, *text.split(), None]
+        pairs.update(zip(words, words[1:]))
+        single.update(words[1:])
+    kinds = Counter(before for before, _ in pairs)
+
+    def chance(before, word):
+        spelling = automaton.spell(pa.array([word]))[0] if word else automaton.weights(np.array([lm.END]))[0]
+        alone = (single[word] + len(single) * 10**spelling) / (single.total() + len(single))
+        return (pairs[before, word] + kinds[before] * alone) / (single[before] + kinds[before])
+
+    for i, text in texts.items():
+        words = [None, *text.split(), None]
+        assert found[i]["score"] == pytest.approx(sum(np.log10(chance(*p)) for p in zip(words, words[1:])))
+
+
 def test_new_words_are_as_likely_as_their_spelling(spark, rng):
     docs = spark.createDataFrame([(i, invented_text(rng, 40)) for i in range(80)], "doc_id long, text string")
     new = [(0, "kalomi kalomitureka"), (1, "kalomi xqzwvkkpjqxzvwq"), (2, "kalomi xqzwvkkpjqxzvwqxqzwvkkpjqxzvwq")]  # made-up gibberish in the last two

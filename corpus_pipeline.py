@@ -3,11 +3,13 @@
 Every stage takes (spark, docs, folder of the stored tables) and returns a
 DataFrame; ``run`` writes each result as Parquet and rereads it for the next
 stage, so a lost executor never repeats an earlier stage.  All stages but the
-last return documents with the columns they came with.
+last return documents with the columns they came with; the source mix adds each
+copy's ``position`` in training, which the shards keep to.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +42,17 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
 
 def in_training_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source in its share, repeating documents where it is small, in the order of training."""
-    return curriculum.training_order(curriculum.mix(spark, docs, jobs.SOURCE_WEIGHTS), docs.columns).select(docs.columns)
+    return curriculum.training_order(curriculum.mix(spark, docs, jobs.SOURCE_WEIGHTS), docs.columns)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the corpus to shards of equal bytes and say where each document lies."""
-    return sharding.reshard(spark, sharding.file_shard(docs, jobs.SHARDS), [1.0] * jobs.SHARDS).placement
+    """Write the corpus to shards of equal bytes, one after the other in the order of training, and say where each copy lies.
+
+    Far moves cost more than several near ones, so no document overtakes another shard.
+    """
+    shard = np.arange(jobs.SHARDS)
+    cost = (shard[:, None] - shard) ** 2.0
+    return sharding.reshard(spark, sharding.file_shard(docs, jobs.SHARDS), [1.0] * jobs.SHARDS, cost, keep=["position"], order="position").placement
 
 
 STAGES = [

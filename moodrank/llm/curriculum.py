@@ -113,5 +113,6 @@ def mix(spark: SparkSession, docs: DataFrame, weights: tuple[tuple[float, float]
 
 
 def training_order(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """One row for each copy of a document, range-sorted by its training position."""
-    return mixed.select(*columns, F.explode("positions").alias("position")).orderBy("position")
+    """One row for each copy of a document, range-sorted by its training ``position``."""
+    own = [c for c in columns if c != "position"]
+    return mixed.select(*own, F.explode("positions").alias("position")).orderBy("position")

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodrank.llm.ordering import apportion, cut, order_key, ranked, size_class, target_of
+from moodrank.llm.ordering import apportion, cut, cut_by_size, order_key, ranked, size_class, target_of, timed_key
 from moodrank.llm.storage import stored
 from moodrank.session import work_dir
 
@@ -93,17 +93,25 @@ class Resharded:
     moved: np.ndarray
 
 
-def reshard(spark: SparkSession, docs: DataFrame, shares: list[float], cost: np.ndarray | None = None, keep: list[str] | None = None) -> Resharded:
+def reshard(spark: SparkSession, docs: DataFrame, shares: list[float], cost: np.ndarray | None = None, keep: list[str] | None = None, order: str | None = None) -> Resharded:
     """Move ``docs`` (doc_id, text, old_shard, more) to shards of the given relative capacities.
 
-    Null texts count as empty, and rows that share a doc_id stay together.  The
+    Null texts count as empty.  Without an ``order``, rows that share a doc_id stay
+    together and the slots follow a hash.  ``order`` names a column of moments in
+    [0, 1]: each old shard is then cut at moments, the earlier part going to the lower
+    shard, and slots, files in order of name and rows in them follow the moments.  The
     columns named in ``keep`` are carried into ``placement``; an input column
     ``shard`` is replaced in the files.  An empty table gives
     an empty placement and no files.
     """
     n = len(shares)
-    slim = docs.select("doc_id", byte_size().alias("size"), F.col("old_shard").cast("int").alias("grp"), *(keep or []))
-    slim = slim.withColumns({"cls": size_class("size"), "ord": order_key("doc_id")})
+    place = {
+        "grp": F.col("old_shard").cast("int"),
+        "cls": F.lit(0) if order else size_class(byte_size()),
+        "ord": timed_key(order, "doc_id") if order else order_key("doc_id"),
+    }
+    place = [c.alias(k) for k, c in place.items()]
+    slim = docs.select("doc_id", byte_size().alias("size"), *place, *(keep or []))
     slim = stored(spark, slim, "sharding")
     counts = slim.groupBy("grp", "cls").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).orderBy("grp", F.desc("cls")).collect()
     old = max([n, *(r["grp"] + 1 for r in counts)])
@@ -116,13 +124,17 @@ def reshard(spark: SparkSession, docs: DataFrame, shares: list[float], cost: np.
     moved = cheapest_transfers(held, np.diff(bounds), cost)
     plan: list[tuple[int, int, int, int]] = []
     for g, own in ((g, list(rows)) for g, rows in groupby(counts, key=lambda r: r["grp"])):
+        if order:
+            first = np.cumsum(moved[g]) - moved[g]
+            plan += [(g, 0, int(first[to]), int(to)) for to in np.flatnonzero(moved[g])]
+            continue
         taken = apportion(np.array([r["n"] for r in own]), np.array([r["size"] / r["n"] for r in own]), moved[g])
         for r, row in zip(own, taken):
             first = 0
             for to in np.flatnonzero(row):
                 plan.append((g, r["cls"], first, int(to)))
                 first += int(row[to])
-    parts = stored(spark, cut(spark, slim, plan), "sharding")
+    parts = stored(spark, (cut_by_size if order else cut)(spark, slim, plan), "sharding")
     placement = slim.join(F.broadcast(parts), ["grp", "cls"]).withColumn("shard", target_of("parts", "ord"))
     placement = ranked(placement, ["shard"]).select("doc_id", "size", F.col("grp").alias("old_shard"), "shard", F.col("rank").alias("slot"), *(keep or []))
     stay = np.diag(moved[:n])
@@ -131,8 +143,11 @@ def reshard(spark: SparkSession, docs: DataFrame, shares: list[float], cost: np.
     if changed:
         files = work_dir(spark, "shards")
         own = [c for c in docs.columns if c not in ("old_shard", "shard")]
-        rows = docs.select(F.struct(*own).alias("doc"), F.col("old_shard").cast("int").alias("grp"), size_class(byte_size()).alias("cls"), order_key("doc_id").alias("ord"))
+        rows = docs.select(F.struct(*own).alias("doc"), *place)
         rows = rows.join(F.broadcast(parts), ["grp", "cls"]).withColumn("shard", target_of("parts", "ord")).filter(F.col("shard").isin(changed))
-        rows = rows.repartition("shard", F.shiftright("ord", 64 - FILE_BITS))
+        if order:
+            rows = rows.repartitionByRange("shard", "ord").sortWithinPartitions("shard", "ord")
+        else:
+            rows = rows.repartition("shard", F.shiftright("ord", 64 - FILE_BITS))
         rows.select("doc.*", "shard").write.partitionBy("shard").parquet(files)
     return Resharded(placement, files, moved)

@@ -1,11 +1,14 @@
 """Shards and source mix: their laws on small made-up tables."""
 
+import glob
 import itertools
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from moodrank.llm import curriculum, sharding
 
 from .conftest import invented_text
@@ -39,6 +42,27 @@ def test_documents_move_to_equal_shards_and_files_hold_them(spark, rng):
     assert {(r["doc_id"], r["text"], r["shard"]) for r in files.collect()} == {(r["doc_id"], texts[r["doc_id"]], r["shard"]) for r in rows}
 
 
+def test_shards_keep_the_order_of_training(spark, rng, tmp_path):
+    texts = [(i, invented_text(rng, rng.randint(1, 60)), "ab"[i % 2]) for i in range(1500)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    mixed = curriculum.mix(spark, docs, ((1.9, 0.1), (0.1, 1.9)))
+    curriculum.training_order(mixed, docs.columns).coalesce(1).sortWithinPartitions("position").write.parquet(str(tmp_path / "mixed"))
+    stored = spark.read.parquet(str(tmp_path / "mixed"))
+    n = corpus_pipeline.jobs.SHARDS
+    placed = corpus_pipeline.in_shards(spark, stored, "").collect()
+    assert len(placed) == stored.count()
+    rows = sorted(placed, key=lambda r: (r["shard"], r["slot"]))
+    assert [r["position"] for r in rows] == sorted(r["position"] for r in placed)
+    sizes = [sum(r["size"] for r in rows if r["shard"] == s) for s in range(n)]
+    assert max(sizes) - min(sizes) < 0.2 * sum(sizes) / n
+
+    done = sharding.reshard(spark, stored.withColumn("old_shard", F.lit(0)), [1.0] * 3, order="position")
+    for shard in range(3):
+        files = sorted(glob.glob(f"{done.files}/shard={shard}/*.parquet"))
+        places = [p for f in files for p in pq.read_table(f, partitioning=None)["position"].to_pylist()]
+        assert places and places == sorted(places)
+
+
 def test_shards_within_capacity_are_left_alone(spark):
     docs = spark.createDataFrame([(i, "abc", i % 2) for i in range(100)], "doc_id long, text string, old_shard int")
     done = sharding.reshard(spark, docs, [1.0, 1.0])

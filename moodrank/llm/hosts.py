@@ -1,9 +1,10 @@
 """Judge URLs by rules and, where no rule fits, by trust and distrust between hosts.
 
 Pages that an allow rule covers make their host a trusted seed, pages that a
-block rule covers make it a blocked one.  Trust flows along host edges as
-personalised PageRank; distrust flows against them, so hosts that lead to
-blocked ones are suspected too.  Edges are hyperlinks to other hosts and the tie
+block rule covers make it a blocked one, each by their share of its pages, so the
+size of a host does not matter to others.  Trust flows along host edges: a host takes
+over part of the mean trust of those that lead to it.  Distrust flows against them,
+so hosts that lead to blocked ones are suspected too.  Edges are hyperlinks to other hosts and the tie
 between a host and its registered domain.  Everything here is DataFrame
 expressions.
 """
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 
 from moodrank.llm.storage import stored
 
-#: Share of a host's standing that it passes on in each round.
+#: Share of a host's standing that comes from its neighbours; the rest is its own.
 PASSED_ON = 0.5
 ROUNDS = 8
-#: A host is blocked if its distrust less its trust, per page, exceeds this share
-#: of what a page under a block rule brings by itself.
+#: A host is blocked if its distrust less its trust exceeds this share of what a
+#: host with all pages under a block rule has by itself.
 THRESHOLD = 0.5
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -61,12 +62,15 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def spread(spark: SparkSession, edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after propagation from ``seeds`` of the same columns."""
+    """``host``, ``trust`` and ``distrust`` after propagation from ``seeds`` of the same columns.
+
+    Seeds between 0 and 1 give results between 0 and 1.
+    """
     out = edges.groupBy("src").agg((1 / F.count(F.lit(1))).alias("share"))
     into = edges.groupBy("dst").agg((1 / F.count(F.lit(1))).alias("share"))
     none = F.lit(0.0)
-    forward = edges.join(out, "src").select(F.col("src").alias("host"), F.col("dst").alias("to"), F.col("share").alias("good"), none.alias("bad"))
-    reverse = edges.join(into, "dst").select(F.col("dst").alias("host"), F.col("src").alias("to"), none.alias("good"), F.col("share").alias("bad"))
+    forward = edges.join(into, "dst").select(F.col("src").alias("host"), F.col("dst").alias("to"), F.col("share").alias("good"), none.alias("bad"))
+    reverse = edges.join(out, "src").select(F.col("dst").alias("host"), F.col("src").alias("to"), none.alias("good"), F.col("share").alias("bad"))
     arcs = stored(spark, forward.union(reverse), "hosts")
     own = seeds.select("host", (F.col("trust") * (1 - PASSED_ON)).alias("trust"), (F.col("distrust") * (1 - PASSED_ON)).alias("distrust"))
     now = own
@@ -91,14 +95,13 @@ def judge(spark: SparkSession, pages: DataFrame, rules: dict[str, str]) -> DataF
     ruled = ruled.withColumn("blocked", blocked)
     slim = stored(spark, ruled.drop("html"), "hosts")
     seeds = slim.filter("host <> ''").groupBy("host").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.sum((F.col("rule").isNotNull() & ~F.col("blocked")).cast("double")).alias("trust"),
-        F.sum(F.col("blocked").cast("double")).alias("distrust"),
+        F.avg((F.col("rule").isNotNull() & ~F.col("blocked")).cast("double")).alias("trust"),
+        F.avg(F.col("blocked").cast("double")).alias("distrust"),
     )
     seeds = stored(spark, seeds, "hosts")
     standing = spread(spark, stored(spark, host_edges(named), "hosts"), seeds)
     limit = THRESHOLD * (1 - PASSED_ON)
-    bad = standing.join(seeds.select("host", "pages"), "host").filter((F.col("distrust") - F.col("trust")) / F.col("pages") > limit)
+    bad = standing.filter(F.col("distrust") - F.col("trust") > limit)
     judged = slim.join(bad.select("host", F.lit(True).alias("bad")), "host", "left")
     verdict = F.when(F.col("blocked") | (F.col("rule").isNull() & F.coalesce("bad", F.lit(False))), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"))

@@ -132,3 +132,12 @@ def test_urls_are_judged_by_longest_rule_and_by_neighbours(spark):
     assert found[4] == found[5] == ("", "", None, "allow")
     assert found[6][3] == "block" and found[7][3] == "allow" and found[8][2:] == (None, "allow")
     assert hosts.judge(spark, rows.limit(0), rules).count() == 0
+
+
+def test_a_large_host_does_not_condemn_its_small_siblings(spark):
+    pages = [(i, f"https://hot.example.com/{'bad' if i < 100 else 'fine'}/{i}", "") for i in range(1000)]
+    pages += [(2000 + i, f"https://small{i}.example.com/", "") for i in range(20)]
+    pages += [(3000 + i, f"https://worst.example.org/{'bad' if i < 9 else 'fine'}/{i}", "") for i in range(10)]
+    rules = {"hot.example.com/bad/": "block", "worst.example.org/bad/": "block"}
+    found = hosts.judge(spark, spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    assert {r["page_id"] for r in found.filter("verdict = 'block'").collect()} == {*range(100), *range(3000, 3010)}

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodrank.llm import curriculum, decontaminate, hosts, language, lm, quality, sharding, simhash, toxicity, vectors
+from moodrank.llm import curriculum, decontaminate, hosts, language, lexical, lm, phrases, pivots, quality, sharding, simhash, toxicity, vectors
 from moodrank.llm.storage import with_labels
 
 #: Shards that the corpus is dealt to.
@@ -113,3 +113,19 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = lm.fit(spark, docs.filter(_part(7) != 2))
     found = lm.score(spark, docs, model)
     return found.select("doc_id", (_part(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of two and three words in each language."""
+    return phrases.collocations(spark, _table(spark, folder, "documents"), longest=3, least=10, covered=50, top=2_000)
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return lexical.best_documents(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=10)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty embeddings with the largest inner product with every twentieth one."""
+    rows = _table(spark, folder, "embeddings").select("vec_id", pivots.scaled("embedding", 64).alias("vector"))
+    return pivots.top_products(spark, rows, rows.filter(F.col("vec_id") % 20 == 0), k=20)

@@ -40,6 +40,19 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         yield batch.slice(int(a), int(b - a))
 
 
+def gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Join batches to tables of about ``limit`` bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
 def map_bytes(texts: pa.Array, table: np.ndarray) -> pa.Array:
     """Replace every byte by its entry in ``table``; null becomes empty."""
     texts = pc.fill_null(texts, "")

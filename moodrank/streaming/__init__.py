@@ -11,14 +11,16 @@ job resumes where it left off:
   micro-batch land exactly once;
 * running aggregates use complete output mode; each micro-batch writes the
   full result into its own ``batch=<id>/attempt=<uuid>`` folder (nothing is
-  ever overwritten), and the current result is the newest committed batch.
+  ever overwritten), and the current result is the newest committed batch;
+* results that change for a few keys at a time are kept in a ``store``, which
+  replaces the groups that a batch touches and leaves the others alone.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +74,12 @@ def start_complete(result: DataFrame, out: str, checkpoint: str) -> StreamingQue
     )
 
 
+def start_batches(rows: DataFrame, work: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> StreamingQuery:
+    """Hand every micro-batch and its number to ``work`` until the source is drained."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(work)
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def latest_result(spark: SparkSession, out: str) -> DataFrame:
     """The newest full result written by :func:`start_complete`; attempts cut short are passed over."""
     attempts = spark.read.parquet(out).select("batch", "attempt").distinct().orderBy(F.desc("batch"), "attempt")

@@ -22,12 +22,14 @@ NULLABLE_COLUMNS = [
 ] + COMP_COLUMNS
 #: Columns whose missing values are stored as 0.
 ZERO_SENTINEL_COLUMNS = ["prop_starrating", "prop_review_score", "prop_log_historical_price"]
-#: Named statistics of :func:`group_stats`.
+#: Named statistics of :func:`attach_group_stats`, whose groups are small.
 STATS = {
     "mean": F.avg,
     "std": F.stddev_pop,
     "median": F.median,
 }
+#: Value ranges per unit of ``log(1 + |v|)`` that :func:`exact_medians` counts in.
+RANGES = 64
 
 
 def unique_impressions(rows: DataFrame) -> DataFrame:
@@ -43,26 +45,57 @@ def stat_column(value: str, stat: str, keys: Sequence[str]) -> str:
     return f"{value}_{stat}_by_{table_name(keys)}"
 
 
+def exact_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The exact median of each value column per group: the mean of the middle two, nulls skipped.
+
+    However large a group is, no task holds it.  Values are counted, counts are
+    summed over value ranges, and only the range that holds the middle is put in
+    order.  A group without a value is absent; without ``keys`` all rows are one group.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(v).cast("double").alias("value")) for i, v in enumerate(values)]))
+    long = rows.select(*keys, cells.alias("_cell")).select(*keys, "_cell.*").where("value is not null")
+    of = [*keys, "column"]
+    span = F.floor(F.signum("value") * F.log1p(F.abs("value")) * RANGES)
+    counts = long.groupBy(*of, "value").agg(F.count(F.lit(1)).alias("n")).withColumn("range", span)
+
+    group = Window.partitionBy(*of)
+    ahead = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy(*of, "range").agg(F.sum("n").alias("held"))
+    ranges = ranges.withColumns({"before": F.coalesce(F.sum("held").over(ahead), F.lit(0)), "total": F.sum("held").over(group)})
+    low, high = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
+    middle = ranges.where((F.col("before") + F.col("held") > low) & (F.col("before") <= high)).drop("held")
+
+    at = [*of, "range"]
+    found = counts.alias("c").join(middle.alias("m"), [F.col(f"c.{k}").eqNullSafe(F.col(f"m.{k}")) for k in at])
+    found = found.select("c.*", "m.before", "m.total")
+    inner = Window.partitionBy(*at).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("place", F.col("before") + F.coalesce(F.sum("n").over(inner), F.lit(0)))
+    found = found.where((F.col("place") + F.col("n") > low) & (F.col("place") <= high))
+    return found.groupBy(*keys).agg(*[F.avg(F.when(F.col("column") == i, F.col("value"))).alias(v) for i, v in enumerate(values)])
+
+
 def group_stats(
     rows: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
     stats: Sequence[str] = ("mean", "std", "median"),
     min_length: int = 0,
-    functions: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Null-skipping statistics per group, NULL unless the group has more than ``min_length`` rows.
 
     The row count includes rows whose value is null.  Output columns are
-    ``<value>_<stat>_by_<keys joined by _and_>``.  All statistics come from
-    one aggregation with map-side partial aggregation.
+    ``<value>_<stat>_by_<keys joined by _and_>``.  Means and deviations come from
+    one aggregation with map-side partial aggregation, medians from
+    :func:`exact_medians`.
     """
-    fns = dict(STATS)
-    if functions:
-        fns.update(functions)
-    big = F.count(F.lit(1)) > min_length
-    aggs = [F.when(big, fns[s](F.col(v))).alias(stat_column(v, s, keys)) for v in values for s in stats]
-    return rows.groupBy(*keys).agg(*aggs)
+    fns = {"mean": F.avg, "std": F.stddev_pop}
+    plain = [s for s in stats if s != "median"]
+    out = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *[fns[s](F.col(v)).alias(stat_column(v, s, keys)) for v in values for s in plain])
+    if "median" in stats:
+        medians = exact_medians(rows, keys, values).select(*[F.col(k).alias(f"_{k}") for k in keys], *[F.col(v).alias(stat_column(v, "median", keys)) for v in values])
+        out = out.join(medians, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
+    big = F.col("_rows") > min_length
+    return out.select(*keys, *[F.when(big, F.col(name)).alias(name) for name in (stat_column(v, s, keys) for v in values for s in stats)])
 
 
 def attach_group_stats(rows: DataFrame, keys: Sequence[str], values: Sequence[str], stats=("mean", "std", "median"), min_length: int = 0) -> DataFrame:
@@ -132,30 +165,33 @@ def fit_statistic(train: DataFrame, column: str, method: str = "mean", constant:
     """
     if method == "constant":
         return constant
-    c = F.col(column)
-    present = train.where(c.isNotNull() & (c != 0)) if zero_missing else train.where(c.isNotNull())
-    fns = {"mean": F.avg, "median": F.median, "min": F.min, "max": F.max, "mode": lambda x: F.mode(x, True)}
-    if method not in fns:
-        raise ValueError(f"unknown fill method {method!r}")
-    value = present.agg(fns[method](c)).first()[0]
-    return None if value is None else float(value)
+    return fit_statistics(train, {"value": (column, method, zero_missing)})["value"]
 
 
 def fit_statistics(train: DataFrame, specs: Mapping[str, tuple[str, str, bool]]) -> dict[str, float | None]:
-    """Several fill values in one aggregation pass.
+    """Several fill values, the plain ones in one aggregation pass.
 
-    ``specs`` maps an output name to ``(column, method, zero_missing)``.
+    ``specs`` maps an output name to ``(column, method, zero_missing)``.  Medians
+    and modes come from counts by value, so no task holds a whole column.
     """
-    fns = {"mean": F.avg, "median": F.median, "min": F.min, "max": F.max, "mode": lambda x: F.mode(x, True)}
-    aggs = []
-    for name, (column, method, zero_missing) in specs.items():
-        c = F.col(column)
-        value = F.when(c != 0, c) if zero_missing else c
-        aggs.append(fns[method](value).alias(name))
-    if not aggs:
-        return {}
-    row = train.agg(*aggs).first()
-    return {name: (None if row[name] is None else float(row[name])) for name in specs}
+    fns = {"mean": F.avg, "min": F.min, "max": F.max}
+    if unknown := {m for _, m, _ in specs.values()} - {*fns, "median", "mode"}:
+        raise ValueError(f"unknown fill methods {sorted(unknown)}")
+    present = {name: F.when(F.col(c) != 0, F.col(c)) if zero else F.col(c) for name, (c, _, zero) in specs.items()}
+    found: dict[str, float | None] = dict.fromkeys(specs)
+
+    def named(method: str) -> list[str]:
+        return [name for name, spec in specs.items() if spec[1] == method]
+
+    if plain := [fns[m](present[name]).alias(name) for name, (_, m, _) in specs.items() if m in fns]:
+        found |= train.agg(*plain).first().asDict()
+    if medians := named("median"):
+        found |= exact_medians(train.select(*[present[n].alias(n) for n in medians]), [], medians).first().asDict()
+    for name in named("mode"):
+        counts = train.select(present[name].alias("value")).where("value is not null").groupBy("value").count()
+        top = counts.orderBy(F.desc("count"), "value").first()
+        found[name] = top and top["value"]
+    return {name: None if value is None else float(value) for name, value in found.items()}
 
 
 def fill_nulls(column: str, value: float | None) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from moodrank.operators import sampling as SA
 from moodrank.operators import network as NW
 from moodrank.session import work_dir
 from moodrank.sources import read_impressions, read_net_inputs, read_net_params
-from moodrank.sources.tables import IMPRESSION_SCHEMA
+from moodrank.sources.tables import IMPRESSION_SCHEMA, read_table, table_path
+from moodrank.streaming.statistics import ImpressionStatistics
 
 SEED = 42
 NDCG_K = 38
@@ -170,6 +172,17 @@ def feature_tables(train: DataFrame, all_rows: DataFrame) -> dict[str, DataFrame
     return merged
 
 
+def long_statistics(table: DataFrame, keys: Sequence[str], *also: str) -> DataFrame:
+    """A feature table as one row per group and statistic: ``table, key1, key2, column, stat, value``."""
+    cells = []
+    for c in [c for c in table.columns if c not in (*keys, *also)]:
+        column, stat = c.split("_by_")[0].rsplit("_", 1)
+        cells.append(F.struct(F.lit(column).alias("column"), F.lit(stat).alias("stat"), F.col(c).cast("double").alias("value")))
+    key2 = F.col(keys[1]).cast("long") if len(keys) > 1 else F.lit(None).cast("long")
+    named = F.lit(FE.table_name(keys)).alias("table"), F.col(keys[0]).cast("long").alias("key1"), key2.alias("key2")
+    return table.select(*named, *also, F.explode(F.array(*cells)).alias("c")).select("table", "key1", "key2", "c.column", "c.stat", "c.value", *also)
+
+
 def build_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Compute, store and list the four group-statistic feature tables.
 
@@ -182,22 +195,28 @@ def build_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
     for name, table in feature_tables(rows, rows).items():
         path = os.path.join(root, f"features_by_{name}")
         table.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        keys = name.split("_and_")
-        cells = []
-        for c in [c for c in stored.columns if c not in keys]:
-            column, stat = c.split("_by_")[0].rsplit("_", 1)
-            cells.append(F.struct(F.lit(column).alias("column"), F.lit(stat).alias("stat"), F.col(c).cast("double").alias("value")))
-        key2 = F.col(keys[1]).cast("long") if len(keys) > 1 else F.lit(None).cast("long")
-        longs.append(
-            stored.select(F.lit(name).alias("table"), F.col(keys[0]).cast("long").alias("key1"), key2.alias("key2"), F.explode(F.array(*cells)).alias("c")).select(
-                "table", "key1", "key2", "c.column", "c.stat", "c.value"
-            )
-        )
-    out = longs[0]
-    for other in longs[1:]:
-        out = out.unionByName(other)
-    return out
+        longs.append(long_statistics(spark.read.parquet(path), name.split("_and_")))
+    return reduce(DataFrame.unionByName, longs)
+
+
+def feature_table_refresh(spark: SparkSession, folder: str, batches: Sequence[str] = ("impressions", "impressions_update"), run_dir: str | None = None) -> DataFrame:
+    """Bring the stored feature tables up to date with later batches of impressions.
+
+    Only groups that gain impressions are computed again; ``touched`` marks those that
+    a batch after the first has changed.  Impressions that are stored already add nothing.
+    """
+    tables: dict[tuple[str, ...], dict[str, tuple[Sequence[str], int]]] = {}
+    for keys, values, stats, least in [*TRAIN_TABLES, *ALL_ROW_TABLES]:
+        tables.setdefault(tuple(keys), {}).update({v: (stats, least) for v in values})
+    stored = ImpressionStatistics(spark, run_dir or work_dir(spark, "feature_refresh"), IMPRESSION_SCHEMA, tables)
+    for batch in batches:
+        stored.add(read_table(spark, table_path(folder, batch), IMPRESSION_SCHEMA), batch)
+    longs = []
+    for keys, table in stored.tables.items():
+        touched = table.changed_since(0).withColumn("touched", F.lit(True))
+        rows = table.table().join(touched, list(keys), "left").withColumn("touched", F.coalesce("touched", F.lit(False)))
+        longs.append(long_statistics(rows, keys, "touched"))
+    return reduce(DataFrame.unionByName, longs)
 
 
 def _attach_train_tables(train: DataFrame, rows: DataFrame, store_in: str | None = None) -> DataFrame:

@@ -111,3 +111,31 @@ def test_search_ranking_follows_its_stream(spark, tmp_path):
         order = sorted((-s, p) for (q, p), s in scores.items() if q == search)
         expected += [(search, p, -s, n + 1) for n, (s, p) in enumerate(order)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_feature_tables_follow_their_batches(spark, tmp_path):
+    rng, names = random.Random(6), IMPRESSION_SCHEMA.fieldNames()
+
+    def made_up_searches(first, count):
+        out = []
+        for search in range(first, first + count):
+            for place, item in enumerate(rng.sample(range(40 + first // 100), 12)):
+                values = {
+                    "srch_id": search, "prop_id": item, "srch_destination_id": search % 3, "position": place + 1, "click_bool": int(rng.random() < 0.2), "booking_bool": 0,
+                    "price_usd": rng.choice([0.0, 99.0, rng.uniform(10, 500)]), "prop_starrating": float(item % 5), "prop_location_score2": rng.choice([None, rng.random()]),
+                }
+                out.append(tuple(values.get(n) for n in names))
+        return out
+
+    old, new = made_up_searches(0, 60), made_up_searches(900, 4)
+    for name, rows in (("old", old + old[:30]), ("new", new + new[:5] + old[40:60]), ("impressions", old + new)):
+        spark.createDataFrame(rows, IMPRESSION_SCHEMA).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = ranking.feature_table_refresh(spark, str(tmp_path), ("old", "new"), str(tmp_path / "run")).collect()
+    whole = {tuple(r)[:5]: r["value"] for r in ranking.build_feature_tables(spark, str(tmp_path)).collect()}
+    assert {tuple(r)[:5]: r["value"] for r in found} == {k: pytest.approx(v) for k, v in whole.items()}
+    place = {t: [names.index(k) for k in t.split("_and_")] for t in {r["table"] for r in found}}
+    gained = {(t, *(r[i] for i in at)) for t, at in place.items() for r in new}
+    assert all(r["touched"] == (tuple(x for x in tuple(r)[:3] if x is not None) in gained) for r in found)
+    os.rename(tmp_path / "new.parquet", tmp_path / "again.parquet")
+    again = ranking.feature_table_refresh(spark, str(tmp_path), ("again",), str(tmp_path / "run")).collect()
+    assert {tuple(r) for r in again} == {tuple(r) for r in found}

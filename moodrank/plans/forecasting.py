@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moodrank import functions as X
 from moodrank.operators import panel as P
 from moodrank.operators import metrics as M
+from moodrank.operators import regression as RG
 from moodrank.sources import read_forecasts, read_readings
 
 #: Calendar span of the readings log, the default range of aligned series.
@@ -281,6 +282,20 @@ def ar_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def ar_regressor_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """One-step mood forecasts from yesterday's mood, calls and texts, refitted before every test day.
+
+    Where a subject's earlier rows do not determine the coefficients of calls and
+    texts, both are left out; ``with_regressors`` tells which model made the forecast.
+    """
+    rows = _daily_split(spark, folder).select("subject_id", "day", "label", "split", "mood_lag1", "call_lag1", "sms_lag1")
+    rows = RG.expanding_forecast(rows, ["mood_lag1", "call_lag1", "sms_lag1"], "full")
+    rows = RG.expanding_forecast(rows, ["mood_lag1"], "plain")
+    return rows.where(F.col("split") == "test").select(
+        "subject_id", "day", "label", F.coalesce("full", "plain").alias("forecast"), F.col("full").isNotNull().alias("with_regressors")
+    )
+
+
 def acf(spark: SparkSession, folder: str, max_lag: int = 5) -> DataFrame:
     """Autocorrelation of each subject's daily mood at lags 1..K with a 95% band."""
     series = P.daily_series(read_readings(spark, folder), "mood")

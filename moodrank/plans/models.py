@@ -788,13 +788,14 @@ def search_lists(rows: DataFrame, features: Sequence[str], label: str = "relevan
     return rows.groupBy("srch_id").agg(packed.alias("_l")).select("srch_id", F.col("_l.x").alias("x"), F.col("_l.l").alias("labels"))
 
 
-def _stored_lists(spark: SparkSession, lists: DataFrame, path: str) -> DataFrame:
-    """Write per-search lists once and read them back in shards of at least a few hundred searches."""
-    lists.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    n = stored.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, n // 256))
-    return stored.repartition(parts).persist()
+def _stored_lists(spark: SparkSession, rows: DataFrame, features: Sequence[str], searches: int, path: str) -> DataFrame:
+    """Write the search lists of ``rows`` once, dealt to shards of a few hundred searches."""
+    NN.dealt(search_lists(rows, features), searches, NN.SHARD_SEARCHES).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _searches_by_role(rows: DataFrame) -> dict[str, int]:
+    return {r["role"]: r["n"] for r in rows.groupBy("role").agg(F.count_distinct("srch_id").alias("n")).collect()}
 
 
 RANKER_SETTINGS = N.SgdSettings(loss="lambdarank", lr=0.01, momentum=0.9, ndcg_k=NDCG_K)
@@ -822,9 +823,9 @@ def _cleaned_lists(spark: SparkSession, folder: str, run_dir: str, roles: DataFr
     scale = FE.fit_scaling(clean.where(F.col("role") == "train"), feats)
     mean = np.array([scale[c][0] or 0.0 for c in feats])
     std = np.array([scale[c][1] or 1.0 for c in feats])
-    lists = {}
+    lists, searches = {}, _searches_by_role(rows)
     for role in ("train", "valid", "test"):
-        lists[role] = _stored_lists(spark, search_lists(clean.where(F.col("role") == role), feats), os.path.join(run_dir, "lists", role))
+        lists[role] = _stored_lists(spark, clean.where(F.col("role") == role), feats, searches.get(role, 0), os.path.join(run_dir, "lists", role))
     return feats, mean, std, lists
 
 
@@ -848,6 +849,13 @@ def neural_ranker_run(spark: SparkSession, folder: str, epochs: int = 10, hidden
     return spark.createDataFrame(report, "epoch int, valid_ndcg double, test_ndcg double")
 
 
+def _tenths(spark: SparkSession, folder: str, seed: int) -> DataFrame:
+    """``srch_id, role``: searches split 80/10/10 into train, valid and test by a seeded hash."""
+    tenth = F.pmod(X.seeded_int(f"{seed}:sweep", "srch_id"), F.lit(10))
+    role = F.when(tenth == 0, "test").when(tenth == 1, "valid").otherwise("train")
+    return read_impressions(spark, folder).select("srch_id").distinct().select("srch_id", role.alias("role"))
+
+
 SWEEP_ARCHITECTURES = ([10], [20, 5], [40, 20, 5], [30, 10], [60, 30, 10])
 
 
@@ -859,9 +867,7 @@ def ranker_sweep(spark: SparkSession, folder: str, checkpoints: int = 15, epochs
     searches are scored once at the end (``checkpoint = 0``).
     """
     run_dir = work_dir(spark, "ranker_sweep")
-    bucket = F.pmod(X.seeded_int(f"{seed}:sweep", "srch_id"), F.lit(10))
-    roles = read_impressions(spark, folder).select("srch_id").distinct().select("srch_id", F.when(bucket == 0, "test").when(bucket == 1, "valid").otherwise("train").alias("role"))
-    feats, mean, std, lists = _cleaned_lists(spark, folder, run_dir, roles)
+    feats, mean, std, lists = _cleaned_lists(spark, folder, run_dir, _tenths(spark, folder, seed))
     nets = {"-".join(map(str, a)): NN.new_network(feats, a, mean, std, seed + i) for i, a in enumerate(SWEEP_ARCHITECTURES)}
     report = []
 
@@ -876,13 +882,51 @@ def ranker_sweep(spark: SparkSession, folder: str, checkpoints: int = 15, epochs
     return spark.createDataFrame(report, "architecture string, checkpoint int, ndcg double")
 
 
+#: Losses of a ranking network by the name of the objective.
+OBJECTIVES = {"pointwise": "squared", "pairwise": "ranknet", "lambdarank": "lambdarank"}
+
+
+def network_objectives(
+    spark: SparkSession,
+    folder: str,
+    rates: Sequence[float] = (0.00001, 0.0001, 0.001),
+    checkpoints: int = 4,
+    epochs_per_checkpoint: int = 2,
+    hidden: Sequence[int] = (40, 20, 5),
+    seed: int = SEED,
+) -> DataFrame:
+    """Validation NDCG@38 of a ranking network per objective, learning rate and checkpoint.
+
+    All networks start alike and train in the same passes over the data.  The best
+    checkpoint of each objective (equal ones: the smaller rate, then the earlier) is
+    marked and scored once on the test searches, from its stored weights.
+    """
+    run_dir = work_dir(spark, "network_objectives")
+    feats, mean, std, lists = _cleaned_lists(spark, folder, run_dir, _tenths(spark, folder, seed))
+    runs = {f"{objective}-{rate:g}": (objective, rate) for objective in OBJECTIVES for rate in rates}
+    settings = {name: N.SgdSettings(loss=OBJECTIVES[objective], lr=rate, ndcg_k=NDCG_K) for name, (objective, rate) in runs.items()}
+    valid: dict[tuple[str, int], float] = {}
+
+    def on_epoch(e, nets):
+        if e % epochs_per_checkpoint == 0:
+            found = NN.ndcg_by_net(lists["valid"], nets, NDCG_K)
+            valid.update({(name, e // epochs_per_checkpoint): found.get(name, 0.0) for name in nets})
+
+    nets = {name: NN.new_network(feats, list(hidden), mean, std, seed) for name in runs}
+    NN.train(spark, lists["train"], nets, settings, checkpoints * epochs_per_checkpoint, run_dir, "lists", seed, on_epoch)
+    best = {}
+    for objective in OBJECTIVES:
+        best[objective] = min((at for at in valid if runs[at[0]][0] == objective), key=lambda at: (-valid[at], runs[at[0]][1], at[1]))
+    chosen = {name: NN.load(spark, NN.epoch_path(run_dir, name, checkpoint * epochs_per_checkpoint)) for name, checkpoint in best.values()}
+    test = NN.ndcg_by_net(lists["test"], chosen, NDCG_K)
+    report = [(*runs[name], checkpoint, v, (name, checkpoint) in best.values(), test.get(name, 0.0) if (name, checkpoint) in best.values() else None) for (name, checkpoint), v in valid.items()]
+    return spark.createDataFrame(report, "objective string, learning_rate double, checkpoint int, valid_ndcg double, best boolean, test_ndcg double")
+
+
 def _raw_lists(spark: SparkSession, folder: str, net: NW.Network, run_dir: str, roles: DataFrame) -> dict[str, DataFrame]:
     """Per-search lists of the stored network's raw input columns, by role."""
     rows = R.with_relevance(R.impressions(spark, folder)).join(roles, "srch_id")
-    out = {}
-    for role in [r[0] for r in roles.select("role").distinct().collect()]:
-        out[role] = _stored_lists(spark, search_lists(rows.where(F.col("role") == role), net.features), os.path.join(run_dir, "lists", role))
-    return out
+    return {role: _stored_lists(spark, rows.where(F.col("role") == role), net.features, n, os.path.join(run_dir, "lists", role)) for role, n in _searches_by_role(roles).items()}
 
 
 def warm_start_ranker(spark: SparkSession, folder: str, epochs: int = 3) -> DataFrame:

@@ -14,15 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodrank.llm.storage import bounded_sample, stored
+from moodrank.llm.storage import bounded_sample, free_name, stored
 from moodrank.llm.words import LETTERS, byte_matrix, coded_words, per_text, slices
 
-#: Longer runs of letters are cut every so many bytes, so that sums stay in range.
+#: Words up to this length are summed together; longer ones need their sums scaled.
 WORD_BYTES = 24
+#: Long words, in bytes, that are summed together.
+LONG_BYTES = 1 << 20
 #: Labelled documents of each language that the model is fitted on, at most.
 FIT_DOCUMENTS = 2_000
 PASSES = 2
@@ -33,36 +36,40 @@ UNKNOWN = "und"
 
 @dataclass
 class Pieces:
-    """A vocabulary as a byte trie; single bytes are pieces too, so every word has a segmentation."""
+    """A vocabulary as a byte trie; single bytes are pieces too, so every word has a segmentation.
 
-    step: np.ndarray
-    kind: np.ndarray
+    ``cells`` are the steps that exist, 256 times the node plus the byte, in ascending
+    order; ``to`` is where each leads and ``piece`` the piece that ends at a node, or -1.
+    """
+
+    cells: np.ndarray
+    to: np.ndarray
     piece: np.ndarray
     count: int
+    longest: int
 
     @classmethod
     def load(cls, model_file: str) -> Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         texts = {model.id_to_piece(i).replace("▁", " ") for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
         words = {t.encode() for t in texts if t and t == t.lower()} | {bytes([b]) for b in range(1, 256)}
-        kind = np.zeros(256, dtype=np.int32)
-        used = sorted({b for w in words for b in w})
-        kind[used] = np.arange(1, len(used) + 1)
-        nodes, piece = [{}, {}], [-1, -1]
+        steps, piece = {}, [-1, -1]
         for number, word in enumerate(sorted(words)):
             at = 1
             for b in word:
-                if b not in nodes[at]:
-                    nodes[at][b] = len(nodes)
-                    nodes.append({})
+                if (after := steps.get(256 * at + b)) is None:
+                    after = steps[256 * at + b] = len(piece)
                     piece.append(-1)
-                at = nodes[at][b]
+                at = after
             piece[at] = number
-        step = np.zeros((len(nodes), len(used) + 1), dtype=np.int32)
-        for at, after in enumerate(nodes):
-            for b, to in after.items():
-                step[at, kind[b]] = to
-        return cls(step, kind, np.array(piece), len(words))
+        cells = np.array(sorted(steps))
+        return cls(cells, np.array([steps[c] for c in cells.tolist()]), np.array(piece), len(words), max(map(len, words)))
+
+    def step(self, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The node that each byte leads to, or 0."""
+        wanted = 256 * node + byte
+        at = np.minimum(np.searchsorted(self.cells, wanted), len(self.cells) - 1)
+        return np.where(self.cells[at] == wanted, self.to[at], 0)
 
 
 def _parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,15 +87,55 @@ def _parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.hstack([np.where(nth == 0, 32, 0).astype(np.uint8)[:, None], cells]), sizes, owner
 
 
+def _long_likelihoods(pieces: Pieces, chances: np.ndarray, words: pa.Array) -> np.ndarray:
+    """Like ``word_likelihoods`` for words of any length.
+
+    Only the sums that a piece can still reach are held, and they are scaled up again
+    before they leave the range of doubles.
+    """
+    cells, sizes = byte_matrix(words, pc.max(pc.binary_length(words)).as_py())
+    cells, sizes = np.hstack([np.full((len(words), 1), 32, dtype=np.uint8), cells]), sizes + 1
+    ahead = np.zeros((pieces.longest + 1, len(words), chances.shape[1]))
+    ahead[0] = 1
+    scale, total = np.zeros(len(words)), np.zeros((len(words), chances.shape[1]))
+    for start in range(cells.shape[1]):
+        rows = np.flatnonzero(sizes > start)
+        if start % 16 == 0:
+            peak = ahead[:, rows].max(axis=(0, 2))
+            ahead[:, rows] /= peak[:, None]
+            scale[rows] += np.log(peak)
+        node, reach = np.ones(len(rows), dtype=np.int64), 0
+        while len(rows) and start + reach < cells.shape[1]:
+            node = pieces.step(node, cells[rows, start + reach])
+            rows, node, reach = rows[node > 0], node[node > 0], reach + 1
+            full = pieces.piece[node] >= 0
+            ahead[reach, rows[full]] += ahead[0, rows[full]] * chances[pieces.piece[node[full]]]
+        ahead[:-1], ahead[-1] = ahead[1:], 0
+        done = sizes == start + 1
+        total[done] = np.log(ahead[0, done]) + scale[done, None]
+    return total
+
+
 def word_likelihoods(pieces: Pieces, chances: np.ndarray, words: pa.Array, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Log-probability of each word in each language, summed over its segmentations.
 
     ``chances`` has a row for each piece and a column for each language.  With
     ``weights`` (words by languages) also the expected number of uses of each
-    piece.
+    piece; words over ``WORD_BYTES`` are then cut, and no piece spans a cut.
     """
     total = np.zeros((len(words), chances.shape[1]))
     uses = np.zeros(chances.shape)
+    if weights is None:
+        sizes = pc.binary_length(words).to_numpy(zero_copy_only=False)
+        long = np.flatnonzero(sizes > WORD_BYTES)
+        long = long[np.argsort(sizes[long], kind="stable")]
+        if len(long):
+            short = np.flatnonzero(sizes <= WORD_BYTES)
+            total[short] = word_likelihoods(pieces, chances, words.take(pa.array(short)))[0]
+            group = np.cumsum(sizes[long], dtype=np.int64) // LONG_BYTES
+            for part in np.split(long, np.flatnonzero(np.diff(group)) + 1):
+                total[part] = _long_likelihoods(pieces, chances, words.take(pa.array(part)))
+            return total, uses
     for a in range(0, len(words), GROUP_WORDS):
         cells, sizes, owner = _parts(words.slice(a, GROUP_WORDS))
         n, width = cells.shape
@@ -97,9 +144,9 @@ def word_likelihoods(pieces: Pieces, chances: np.ndarray, words: pa.Array, weigh
         arcs = []
         for start in range(width):
             rows = np.flatnonzero((sizes >= start) & (forward[:, start, 0] > 0))
-            node, end = np.ones(len(rows), dtype=np.int32), start
+            node, end = np.ones(len(rows), dtype=np.int64), start
             while len(rows) and end < width:
-                node = pieces.step[node, pieces.kind[cells[rows, end]]]
+                node = pieces.step(node, cells[rows, end])
                 rows, node, end = rows[node > 0], node[node > 0], end + 1
                 full = pieces.piece[node] >= 0
                 to, used = rows[full], pieces.piece[node[full]]
@@ -154,15 +201,16 @@ def fit(spark: SparkSession, docs: DataFrame, model_file: str) -> LanguageModel:
     chances = np.full((pieces.count, len(languages)), 1.0 / pieces.count)
     if not languages:
         return LanguageModel(pieces, languages, chances)
+    shared = spark.sparkContext.broadcast(pieces)
     words = stored(spark, _word_counts(bounded_sample(known, "doc_id", FIT_DOCUMENTS, "lang"), languages), "language")
     for _ in range(PASSES):
-        model = spark.sparkContext.broadcast((pieces, chances))
+        now = spark.sparkContext.broadcast(chances)
 
-        def expect(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
+        def expect(batches: Iterator[pa.RecordBatch], now=now) -> Iterator[pa.RecordBatch]:
             uses = 0.0
             for batch in batches:
-                weights = np.stack(batch.column(1).to_numpy(zero_copy_only=False)) if batch.num_rows else np.zeros((0, model.value[1].shape[1]))
-                uses = uses + word_likelihoods(*model.value, batch.column(0), weights)[1]
+                weights = np.stack(batch.column(1).to_numpy(zero_copy_only=False)) if batch.num_rows else np.zeros((0, now.value.shape[1]))
+                uses = uses + word_likelihoods(shared.value, now.value, batch.column(0), weights)[1]
             if not np.isscalar(uses):
                 piece, lang = np.nonzero(uses)
                 yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(lang), pa.array(uses[piece, lang])], ["piece", "lang", "n"])
@@ -174,11 +222,13 @@ def fit(spark: SparkSession, docs: DataFrame, model_file: str) -> LanguageModel:
     return LanguageModel(pieces, languages, chances)
 
 
-def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
-    """``lang_pred`` and ``score``, its probability among the model's languages, for every document.
+def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel, keep: list[str] | None = None, named: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The language found and its probability among the model's languages, for every row of ``docs``.
 
-    A text that is null or has no letter is ``und`` with score 0.  Returns the
-    columns named in ``keep`` (doc_id if not given) and these two.
+    Returns the columns in ``keep`` (doc_id if not given) and the two new ones, called as
+    ``named`` says; choose names that ``keep`` does not hold.  A text that is null or has
+    no letter is ``und`` with score 0; of equally likely languages the first by name is
+    taken.  Repeated rows are answered each; an empty table gives no rows.
     """
     shared, keep = spark.sparkContext.broadcast(model), keep or ["doc_id"]
     fields, source = [docs.schema[c] for c in keep], "text" if "text" in keep else "_text"
@@ -190,14 +240,14 @@ def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel, keep: l
             sums = per_text(word_likelihoods(own.pieces, own.chances, distinct)[0][words], starts)
             best = sums.argmax(axis=1)
             score = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-            letters = batch.column("_letters").to_numpy(zero_copy_only=False)
+            letters = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
             names = [own.languages[k] if seen else UNKNOWN for k, seen in zip(best, letters)]
             columns = [batch.column(i) for i in range(len(keep))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0))], [*keep, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0))], [*keep, *named])
 
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in fields) + "lang_pred string, score double"
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in fields) + f"`{named[0]}` string, `{named[1]}` double"
     if not model.languages:
-        return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(*keep, F.lit(UNKNOWN).alias(named[0]), F.lit(0.0).alias(named[1]))
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     texts = [] if source in keep else [F.col("text").alias(source)]
-    return docs.select(*keep, *texts, letters.alias("_letters")).mapInArrow(work, schema)
+    return docs.select(*keep, *texts, letters.alias(free_name(docs, "letters"))).mapInArrow(work, schema)

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodrank.llm.ordering import apportion, cut, cut_by_size, order_key, ranked, size_class, target_of, timed_key
-from moodrank.llm.storage import stored
+from moodrank.llm.storage import free_name, stored
 from moodrank.session import work_dir
 
 #: A shard is written by up to ``2 ** FILE_BITS`` tasks.
@@ -67,14 +68,24 @@ def cheapest_transfers(held: np.ndarray, room: np.ndarray, cost: np.ndarray) ->
 def file_shard(docs: DataFrame, shards: int) -> DataFrame:
     """Add ``old_shard``: the files of the table, in order of name, as ``shards`` runs of files.
 
-    With fewer files than shards each file is one shard; rows that come from no
-    file are in shard 0.
+    With fewer files than shards each file is one shard; a table that is not read
+    straight from files, such as a join, is all in shard 0.  The files are told apart by
+    a small lookup, one short row each, which is joined and not broadcast if it is large.
     """
+    path = free_name(docs, "path")
+    try:
+        placed = docs.withColumn(path, F.input_file_name())
+        placed.schema  # tells whether the plan allows it
+    except AnalysisException as error:
+        if "MULTI_SOURCES_UNSUPPORTED_FOR_EXPRESSION" not in str(error):
+            raise
+        return docs.withColumn("old_shard", F.lit(0))
     files = sorted(docs.inputFiles())
     runs = max(1, -(-len(files) // shards))
-    known = docs.sparkSession.createDataFrame([(f, i // runs) for i, f in enumerate(files)], "_file string, _run int")
-    placed = docs.withColumn("_path", F.input_file_name()).join(F.broadcast(known), F.col("_path") == F.col("_file"), "left")
-    return placed.withColumn("old_shard", F.coalesce("_run", F.lit(0))).drop("_path", "_file", "_run")
+    file, run = free_name(placed, "file"), free_name(placed, "run")
+    known = docs.sparkSession.createDataFrame([(f, i // runs) for i, f in enumerate(files)], f"`{file}` string, `{run}` int")
+    placed = placed.join(known, F.col(path) == F.col(file), "left")
+    return placed.withColumn("old_shard", F.coalesce(run, F.lit(0))).drop(path, file, run)
 
 
 def byte_size(text: str | Column = "text") -> Column:

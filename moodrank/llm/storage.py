@@ -36,3 +36,11 @@ def with_labels(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """
     known = labels.select("doc_id", F.col("label").cast("int").alias("label")).filter("label is not null")
     return docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, "doc_id", rows, "label")), "doc_id")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it if ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

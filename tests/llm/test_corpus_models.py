@@ -19,8 +19,8 @@ def test_likelihood_sums_every_segmentation(pieces_file):
 
     def walk(node, prefix):
         for byte in range(1, 256):
-            to = pieces.step[node, pieces.kind[byte]]
-            if pieces.kind[byte] and to:
+            to = int(pieces.step(np.array([node]), np.array([byte]))[0])
+            if to:
                 if pieces.piece[to] >= 0:
                     names[prefix + bytes([byte])] = pieces.piece[to]
                 if len(prefix) < 6:
@@ -38,6 +38,15 @@ def test_likelihood_sums_every_segmentation(pieces_file):
         assert row == pytest.approx(np.log(total))
 
 
+def test_long_words_are_summed_whole(pieces_file, monkeypatch):
+    pieces = language.Pieces.load(pieces_file)
+    chances = np.random.default_rng(2).dirichlet(np.ones(pieces.count), 3).T
+    words = pa.array(["internationalisation" * 2, "ab" * 60, "short", "überraschungen" * 5])
+    found, _ = language.word_likelihoods(pieces, chances, words)
+    monkeypatch.setattr(language, "WORD_BYTES", 200)  # sums that still fit the range of doubles
+    assert found == pytest.approx(language.word_likelihoods(pieces, chances, words)[0])
+
+
 def test_languages_of_held_out_texts(spark, rng, pieces_file):
     rows = [(i, invented_text(rng, 30, lang), lang) for i, lang in enumerate(["aa", "bb"] * 60)]
     model = language.fit(spark, spark.createDataFrame(rows + [(500, None, "aa"), (501, "x", None)], "doc_id long, text string, lang string"), pieces_file)

@@ -1,10 +1,13 @@
 """Near duplicates, benchmark passages and the URL filter against brute force."""
 
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import xxhash
+from pyspark.sql import functions as F
 
 from moodrank.llm import decontaminate, hosts, simhash
 from moodrank.llm.components import components
@@ -114,9 +117,21 @@ def test_benchmark_passages_equal_brute_force(spark, rng, monkeypatch):
         monkeypatch.setattr(decontaminate, "PART_BYTES", part)
         found = decontaminate.benchmark_passages(spark, rows, table).collect()
         assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in found} == expected
+        same = decontaminate.benchmark_passages(spark, rows.withColumn("doc_id", F.lit(None)), table).collect()
+        assert sorted(r["n_hit"] for r in same) == sorted(n for _, n, _ in expected.values())
     assert decontaminate.benchmark_passages(spark, rows, table.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_repeated_words_cost_no_more_than_their_number():
+    part = decontaminate.BenchmarkPart.of(pa.array(["go " * 400, "go stop " * 100, "go " * 30 + "home"]))
+    began = time.monotonic()
+    sizes, found = part.spans(pa.array(["go " * 100_000, "x " + "go stop " * 50_000 + "y"]))
+    assert time.monotonic() - began < 10
+    assert decontaminate.merged(found[0][0]) == [(0, 100_000)] and found[0][1] == {0, 2}
+    assert decontaminate.merged(found[1][0]) == [(1, 100_001)] and found[1][1] == {1}
+    assert sizes.tolist() == [100_000, 100_002]
+
+
 def test_urls_are_judged_by_longest_rule_and_by_neighbours(spark):
     rules = {"bad.org/": "block", "good.org/": "allow", "news.bad.org/ok/": "allow"}
     link = '<a href="https://{}/x">'

@@ -2,11 +2,11 @@
 
 Pages that an allow rule covers make their host a trusted seed, pages that a
 block rule covers make it a blocked one, each by their share of its pages, so the
-size of a host does not matter to others.  Trust flows along host edges: a host takes
-over part of the mean trust of those that lead to it.  Distrust flows against them,
-so hosts that lead to blocked ones are suspected too.  Edges are hyperlinks to other hosts and the tie
-between a host and its registered domain.  Everything here is DataFrame
-expressions.
+size of a host does not matter to others.  Both spread by personalised PageRank: a
+host shares out part of its trust over the hosts it leads to, and part of its distrust
+over those that lead to it.  What a host receives is then taken per link, so one bad
+link among many does not condemn it.  Edges are hyperlinks to other hosts and the tie
+between a host and its registered domain.  Everything here is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from moodrank.llm.storage import stored
 
 #: Share of a host's standing that comes from its neighbours; the rest is its own.
-PASSED_ON = 0.5
-ROUNDS = 8
+PASSED_ON = 0.7
+ROUNDS = 12
 #: A host is blocked if its distrust less its trust exceeds this share of what a
 #: host with all pages under a block rule has by itself.
 THRESHOLD = 0.5
@@ -62,15 +62,12 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def spread(spark: SparkSession, edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after propagation from ``seeds`` of the same columns.
-
-    Seeds between 0 and 1 give results between 0 and 1.
-    """
+    """``host``, ``trust`` and ``distrust``: the PageRank of each host, personalised by ``seeds`` of the same columns."""
     out = edges.groupBy("src").agg((1 / F.count(F.lit(1))).alias("share"))
     into = edges.groupBy("dst").agg((1 / F.count(F.lit(1))).alias("share"))
     none = F.lit(0.0)
-    forward = edges.join(into, "dst").select(F.col("src").alias("host"), F.col("dst").alias("to"), F.col("share").alias("good"), none.alias("bad"))
-    reverse = edges.join(out, "src").select(F.col("dst").alias("host"), F.col("src").alias("to"), none.alias("good"), F.col("share").alias("bad"))
+    forward = edges.join(out, "src").select(F.col("src").alias("host"), F.col("dst").alias("to"), F.col("share").alias("good"), none.alias("bad"))
+    reverse = edges.join(into, "dst").select(F.col("dst").alias("host"), F.col("src").alias("to"), none.alias("good"), F.col("share").alias("bad"))
     arcs = stored(spark, forward.union(reverse), "hosts")
     own = seeds.select("host", (F.col("trust") * (1 - PASSED_ON)).alias("trust"), (F.col("distrust") * (1 - PASSED_ON)).alias("distrust"))
     now = own
@@ -82,12 +79,26 @@ def spread(spark: SparkSession, edges: DataFrame, seeds: DataFrame) -> DataFrame
     return now
 
 
+def suspects(standing: DataFrame, seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """Hosts whose distrust outweighs their trust, what they received from others being taken per link."""
+    links = edges.select(F.col("src").alias("host"), F.lit(1).alias("out"), F.lit(0).alias("into"))
+    links = links.union(edges.select("dst", F.lit(0), F.lit(1))).groupBy("host").agg(F.sum("out").alias("out"), F.sum("into").alias("into"))
+    own = seeds.select("host", (F.col("trust") * (1 - PASSED_ON)).alias("own_trust"), (F.col("distrust") * (1 - PASSED_ON)).alias("own_distrust"))
+    rows = standing.join(own, "host", "left").join(links, "host", "left").fillna(0, ["own_trust", "own_distrust", "out", "into"])
+
+    def weighed(what: str, count: str) -> Column:
+        return F.col(f"own_{what}") + (F.col(what) - F.col(f"own_{what}")) / F.greatest(F.col(count), F.lit(1))
+
+    return rows.filter(weighed("distrust", "out") - weighed("trust", "into") > THRESHOLD * (1 - PASSED_ON)).select("host")
+
+
 def judge(spark: SparkSession, pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """page_id, host, path, rule and verdict (``allow`` or ``block``) of every page.
 
     ``pages`` has page_id, url and html; ``rules`` maps ``host/path`` to a verdict.
     A null url or html is an empty one; a page without a host and without a rule is
-    allowed, for nothing speaks against it.
+    allowed, for nothing speaks against it.  Repeated pages are judged each and count
+    each in their host's share; an empty table gives no rows.
     """
     named = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"), "html")
     ruled = named.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
@@ -99,9 +110,8 @@ def judge(spark: SparkSession, pages: DataFrame, rules: dict[str, str]) -> DataF
         F.avg(F.col("blocked").cast("double")).alias("distrust"),
     )
     seeds = stored(spark, seeds, "hosts")
-    standing = spread(spark, stored(spark, host_edges(named), "hosts"), seeds)
-    limit = THRESHOLD * (1 - PASSED_ON)
-    bad = standing.filter(F.col("distrust") - F.col("trust") > limit)
-    judged = slim.join(bad.select("host", F.lit(True).alias("bad")), "host", "left")
+    edges = stored(spark, host_edges(named), "hosts")
+    bad = suspects(spread(spark, edges, seeds), seeds, edges)
+    judged = slim.join(bad.withColumn("bad", F.lit(True)), "host", "left")
     verdict = F.when(F.col("blocked") | (F.col("rule").isNull() & F.coalesce("bad", F.lit(False))), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"))

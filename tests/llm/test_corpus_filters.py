@@ -156,3 +156,25 @@ def test_a_large_host_does_not_condemn_its_small_siblings(spark):
     rules = {"hot.example.com/bad/": "block", "worst.example.org/bad/": "block"}
     found = hosts.judge(spark, spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
     assert {r["page_id"] for r in found.filter("verdict = 'block'").collect()} == {*range(100), *range(3000, 3010)}
+
+
+def test_trust_and_distrust_are_personalised_page_ranks(spark):
+    numbers = np.random.default_rng(9)
+    links = numbers.random((30, 30)) < 0.12
+    np.fill_diagonal(links, False)
+    seeds = np.where(numbers.random((30, 2)) < 0.2, numbers.random((30, 2)), 0)
+    edges = spark.createDataFrame([(f"h{i}", f"h{j}") for i, j in zip(*np.nonzero(links))], "src string, dst string")
+    given = spark.createDataFrame([(f"h{i}", float(t), float(d)) for i, (t, d) in enumerate(seeds)], "host string, trust double, distrust double")
+    found = {r["host"]: (r["trust"], r["distrust"]) for r in hosts.spread(spark, edges, given).collect()}
+    for k, graph in enumerate((links, links.T)):
+        shares = graph / np.maximum(graph.sum(axis=1, keepdims=True), 1)
+        exact = np.linalg.solve(np.eye(30) - hosts.PASSED_ON * shares.T, (1 - hosts.PASSED_ON) * seeds[:, k])
+        assert np.allclose([found[f"h{i}"][k] for i in range(30)], exact, atol=hosts.PASSED_ON**hosts.ROUNDS)
+
+
+def test_one_bad_link_among_many_does_not_condemn(spark):
+    link = '<a href="https://{}/">'
+    rows = [(1, "https://portal.example/", link.format("bad.org") + "".join(link.format(f"fine{i}.net") for i in range(40))), (2, "https://farm.example/", link.format("worse.org"))]
+    rows += [(10, "https://bad.org/x", ""), (11, "https://worse.org/x", "")] + [(2, "https://farm.example/", link.format("worse.org"))]
+    found = hosts.judge(spark, spark.createDataFrame(rows, "page_id long, url string, html string"), {"bad.org/": "block", "worse.org/": "block"})
+    assert sorted((r["page_id"], r["verdict"]) for r in found.collect()) == [(1, "allow"), (2, "block"), (2, "block"), (10, "block"), (11, "block")]

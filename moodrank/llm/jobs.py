@@ -67,7 +67,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a training run takes from each document, in the order of first use."""
     mixed = curriculum.mix(spark, _table(spark, folder, "documents").select("doc_id", "text", "source"), SOURCE_WEIGHTS)
     first = F.try_element_at("positions", F.lit(1))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), first.alias("first_position")).orderBy(F.asc_nulls_last("first_position"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), first.alias("first_position")).orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,11 +97,13 @@ def byte_size(text: str | Column = "text") -> Column:
 class Resharded:
     """``placement``: doc_id, size, old_shard, shard and slot of every document.
     ``files``: the rewritten shards, a folder partitioned by ``shard``, or None if
-    no shard changed.  ``moved``: bytes sent from each old shard to each new one."""
+    no shard changed.  ``moved``: bytes sent from each old shard to each new one.
+    ``changed``: the rewritten shards."""
 
     placement: DataFrame
     files: str | None
     moved: np.ndarray
+    changed: list[int]
 
 
 def reshard(spark: SparkSession, docs: DataFrame, shares: list[float], cost: np.ndarray | None = None, keep: list[str] | None = None, order: str | None = None) -> Resharded:
@@ -161,4 +163,4 @@ def reshard(spark: SparkSession, docs: DataFrame, shares: list[float], cost: np.
         else:
             rows = rows.repartition("shard", F.shiftright("ord", 64 - FILE_BITS))
         rows.select("doc.*", "shard").write.partitionBy("shard").parquet(files)
-    return Resharded(placement, files, moved)
+    return Resharded(placement, files, moved, changed)

@@ -188,4 +188,5 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, bits
     least = joined.groupBy("component").agg(F.min("first").alias("least"))
     linked = joined.join(least, "component").select("fp", "least")
     classes = classes.join(linked, "fp", "left").select("fp", F.coalesce("least", "first").alias("component_id"))
+    classes = stored(spark, classes, "simhash")  # a join of two tables, which Spark can split where one fingerprint is common
     return prints.join(classes, "fp").select("doc_id", "fp", "component_id")

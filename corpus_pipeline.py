@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodrank.llm import curriculum, decontaminate, jobs, language, sharding, simhash
-from moodrank.llm.storage import stored
+from moodrank.llm.storage import free_name, stored
 
 #: Least probability of the found language for a document to stay.
 SURE_LANGUAGE = 0.5
@@ -22,8 +22,9 @@ SURE_LANGUAGE = 0.5
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or without a language that is likelier than all others together."""
-    found = language.identify(spark, docs, jobs.language_model(spark, docs), keep=docs.columns)
-    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= SURE_LANGUAGE)).select(docs.columns)
+    lang, sure = free_name(docs, "lang_pred"), free_name(docs, "score")
+    found = language.identify(spark, docs, jobs.language_model(spark, docs), keep=docs.columns, named=(lang, sure))
+    return found.filter((F.col(lang) != language.UNKNOWN) & (F.col(sure) >= SURE_LANGUAGE)).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,11 +49,15 @@ def in_training_order(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write the corpus to shards of equal bytes, one after the other in the order of training, and say where each copy lies.
 
-    Far moves cost more than several near ones, so no document overtakes another shard.
+    ``folder`` is where the shard's files are; it is null for a shard that needed no change
+    and stays in the files of the stage before.  Far moves cost more than several near
+    ones, so no document overtakes another shard.
     """
     shard = np.arange(jobs.SHARDS)
     cost = (shard[:, None] - shard) ** 2.0
-    return sharding.reshard(spark, sharding.file_shard(docs, jobs.SHARDS), [1.0] * jobs.SHARDS, cost, keep=["position"], order="position").placement
+    done = sharding.reshard(spark, sharding.file_shard(docs, jobs.SHARDS), [1.0] * jobs.SHARDS, cost, keep=["position"], order="position")
+    path = F.concat(F.lit(f"{done.files}/shard="), F.col("shard").cast("string"))
+    return done.placement.withColumn("folder", F.when(F.col("shard").isin(done.changed), path))
 
 
 STAGES = [

@@ -343,7 +343,7 @@ def baseline_forecasts(split_rows: DataFrame, key: str = "subject_id", order: st
     Per-subject scope: ``mean_pred`` is the subject's training label mean and
     ``prev_pred`` the label of the subject's previous row (the mean on its
     first row).  Pooled scope: the mean is taken over all subjects' training
-    labels; the previous row is still the subject's own.
+    labels; ``prev_pred`` is the same as per subject.
     """
     w = Window.partitionBy(key).orderBy(order)
     m = F.avg(F.when(F.col("split") == "train", F.col(label))).over(Window.partitionBy(key))
@@ -359,7 +359,7 @@ def baseline_forecasts(split_rows: DataFrame, key: str = "subject_id", order: st
     pm = F.col("_pm")
     pooled = base.withColumn("_one", F.lit(1)).join(F.broadcast(pooled_mean), "_one").select(
         F.lit("pooled").alias("scope"), key, order, "split", "label",
-        pm.alias("mean_pred"), F.coalesce(F.col("_prev"), pm).alias("prev_pred"),
+        pm.alias("mean_pred"), F.coalesce("_prev", "_m").alias("prev_pred"),
     )
     return own.unionByName(pooled)
 

@@ -226,6 +226,37 @@ def pooled_extra_trees(spark: SparkSession, folder: str, period: str = "3h") ->
     return _pooled_job(spark, folder, "extra_trees", period, 4).where(F.col("subject_id").isNotNull())
 
 
+def next_day_forecast(spark: SparkSession, folder: str, n_lags: int = 4, trees: int = 100) -> DataFrame:
+    """Every subject's mood on the day after their latest complete one, by extra-trees fitted on all history.
+
+    ``last_forecast`` is what a second model, fitted without anyone's last row, says of
+    ``last_mood``.  Both models are stored in the run folder as tables and read back.
+    """
+    run_dir, cols = work_dir(spark, "next_day_forecast"), list(P.PANEL_COLUMNS)
+    panel = P.with_day(P.build_panel(read_readings(spark, folder), "day")).na.drop("any", subset=cols)
+    ordered = Window.partitionBy("subject_id").orderBy("day")
+
+    def past(first: int) -> F.Column:
+        return F.array(*[F.lag(c, j).over(ordered) for j in range(first, first + n_lags) for c in cols])
+
+    last = F.lead("day").over(ordered).isNull()
+    rows = panel.select("subject_id", "day", F.col("mood").alias("label"), F.row_number().over(ordered).alias("row"), last.alias("last"), past(1).alias("x"), past(0).alias("next_x"))
+    rows.write.parquet(os.path.join(run_dir, "rows"))
+    rows = spark.read.parquet(os.path.join(run_dir, "rows"))
+    known = rows.where(F.col("row") > n_lags)
+    out = rows.where(F.col("last") & (F.col("row") >= n_lags))
+    for name, fit_rows, x in (("forecast", known, F.col("next_x")), ("last_forecast", known.where(~F.col("last")), F.col("x"))):
+        if fit_rows.isEmpty():
+            out = out.withColumn(name, F.lit(None).cast("double"))
+            continue
+        path = os.path.join(run_dir, name)
+        ET.save(spark, ET.fit(fit_rows.select("x", F.col("label").alias("y")), n_lags * len(cols), trees=trees, max_depth=8, min_leaf=3, seed=SEED), path)
+        usable = F.when(F.col("row") > n_lags, x) if name == "last_forecast" else x
+        out = ET.predict(out.withColumn("_x", F.coalesce(usable, F.col("next_x"))), ET.load(spark, path), "_x", name).drop("_x")
+    last_forecast = F.when(F.col("row") > n_lags, F.col("last_forecast"))
+    return out.select("subject_id", F.date_add("day", 1).alias("day"), F.col("label").alias("last_mood"), "forecast", last_forecast.alias("last_forecast"))
+
+
 def pooled_kernel_regression(spark: SparkSession, folder: str) -> DataFrame:
     """RBF-kernel epsilon-insensitive regression (C = 1, epsilon = 0.1) on one-lag rows.
 
@@ -567,56 +598,51 @@ KNN_PREDICTORS = ["prop_location_score1", "prop_starrating", "prop_review_score"
 KNN_NULL = -99999.0
 
 
-def nearest_fill(rows: DataFrame, target: str, predictors: Sequence[str], group: str, null_value: float = KNN_NULL) -> DataFrame:
-    """Exact 1-nearest-neighbour fill of ``target`` from observed rows of the same ``group``.
+def nearest_fill(rows: DataFrame, target: str, predictors: Sequence[str], group: str, k: int = 1, null_value: float = KNN_NULL) -> DataFrame:
+    """Exact fill of ``target`` from the ``k`` nearest observed rows of the same ``group``.
 
-    Distances are Euclidean over ``predictors`` (nulls as ``null_value``);
-    the nearest candidate wins, ties by the smaller value; no candidate gives
-    NULL.  Repeated points are merged first (same point: smallest value), so
-    work scales with distinct points, not rows.  The first predictor is the
-    sweep dimension: candidates are split into cells by the other
-    predictors' values, and within each cell the nearest candidate of a
-    query is one of its two sweep neighbours, found by ordered windows — no
-    pairing of every query with every candidate.
+    Distances are Euclidean over ``predictors`` (nulls as ``null_value``), equal ones go
+    by the smaller value.  The most frequent value among the ``k`` is taken, the smallest
+    of equals; no candidate gives NULL.  Only the ``k`` smallest values of a point can
+    count, so work scales with distinct points, not rows.  The first predictor is the
+    sweep dimension: candidates are split into cells by the other predictors' values,
+    and within each cell the nearest of a query are among the ``k`` before and the ``k``
+    after it, found by ordered windows with no pairing of every query with every candidate.
     """
-    line, *others = predictors
     p = {c: F.coalesce(F.col(c).cast("double"), F.lit(null_value)) for c in predictors}
-    pts = rows.select(group, *[p[c].alias(f"p_{i}") for i, c in enumerate(predictors)], F.col(target).alias("_v"))
     pcols = [f"p_{i}" for i in range(len(predictors))]
-    cand = pts.where(F.col("_v").isNotNull()).groupBy(group, *pcols).agg(F.min("_v").alias("v"))
-    queries = pts.where(F.col("_v").isNull()).select(group, *pcols).distinct()
-    cell_cols = pcols[1:]
-    cells = cand.select(group, *[F.col(c).alias(f"c_{c}") for c in cell_cols]).distinct()
-    qc = queries.join(cells, group)
-    qside = qc.select(
-        group, *[F.col(f"c_{c}").alias(c) for c in cell_cols],
-        F.col("p_0").alias("pos"), F.lit(None).cast("double").alias("v"), F.lit(0).alias("is_cand"),
-        F.struct(*[F.col(c).alias(c) for c in pcols]).alias("q"),
-    )
-    cside = cand.select(group, *cell_cols, F.col("p_0").alias("pos"), "v", F.lit(1).alias("is_cand"), F.lit(None).cast(qside.schema["q"].dataType).alias("q"))
-    events = qside.unionByName(cside)
-    part = [group, *cell_cols]
-    point = F.when(F.col("is_cand") == 1, F.struct(F.col("pos").alias("pos"), F.col("v").alias("v")))
-    below = Window.partitionBy(*part).orderBy(F.col("pos"), F.col("is_cand").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    above = Window.partitionBy(*part).orderBy(F.col("pos").desc(), F.col("is_cand").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = events.select(*part, "is_cand", "q", F.last(point, ignorenulls=True).over(below).alias("lo"), F.last(point, ignorenulls=True).over(above).alias("hi"))
-    swept = swept.where(F.col("is_cand") == 0)
-    rest = sum((F.pow(F.col(f"q.{c}") - F.col(c), 2) for c in cell_cols), F.lit(0.0))
-
-    def dist(side: str):
-        return F.when(F.col(side).isNotNull(), F.struct(F.sqrt(rest + F.pow(F.col("q.p_0") - F.col(f"{side}.pos"), 2)).alias("d"), F.col(f"{side}.v").alias("v")))
-
-    best_cell = swept.select(group, "q", F.least(dist("lo"), dist("hi")).alias("best"))
-    best = best_cell.groupBy(group, *[F.col(f"q.{c}").alias(c) for c in pcols]).agg(F.min("best").alias("best"))
-    fills = best.select(group, *pcols, F.col("best.v").alias("_fill"))
-    keyed = rows.select("*", *[p[c].alias(f"p_{i}") for i, c in enumerate(predictors)])
-    out = keyed.join(fills, [group, *pcols], "left")
-    return out.withColumn("filled", F.coalesce(F.col(target), F.when(F.col(target).isNull(), F.col("_fill")))).drop("_fill", *pcols)
-
-
-def knn_impute(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing location score 2 from the nearest observed row of the same destination."""
-    filled = nearest_fill(R.impressions(spark, folder), "prop_location_score2", KNN_PREDICTORS, "srch_destination_id")
+    pts = rows.select(group, *[p[c].alias(name) for name, c in zip(pcols, predictors)], F.col(target).alias("v"))
+    at_point = Window.partitionBy(group, *pcols).orderBy("v")
+    cand = pts.where(F.col("v").isNotNull()).withColumn("_n", F.row_number().over(at_point)).where(F.col("_n") <= k).drop("_n")
+    queries = pts.where(F.col("v").isNull()).select(group, *pcols).distinct()
+    part = [group, *pcols[1:]]
+    up, down = (Window.partitionBy(*part).orderBy(F.col("p_0") if rising else F.col("p_0").desc(), F.col("v").desc()) for rising in (True, False))
+    found = F.collect_list(F.struct(F.col("p_0").alias("pos"), "v"))
+    cand = cand.withColumns({"lo": found.over(up.rowsBetween(1 - k, 0)), "hi": found.over(down.rowsBetween(1 - k, 0))})
+
+    cells = cand.select(group, *[F.col(c).alias(f"c_{c}") for c in pcols[1:]]).distinct()
+    asked = queries.join(cells, group).select(group, *[F.col(f"c_{c}").alias(c) for c in pcols[1:]], "p_0", F.struct(*pcols).alias("q"))
+    events = asked.unionByName(cand.drop("v"), allowMissingColumns=True)
+    # A candidate at the query's own place counts as one before it, not after it.
+    is_query = F.col("q").isNotNull()
+    below = Window.partitionBy(*part).orderBy("p_0", is_query, F.size("lo"), F.col("lo")[F.size("lo") - 1]["v"].desc())
+    above = Window.partitionBy(*part).orderBy(F.col("p_0").desc(), ~is_query, F.size("hi"), F.col("hi")[F.size("hi") - 1]["v"].desc())
+    swept = events.select(*part, "q", *[F.last(c, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c, w in (("lo", below), ("hi", above))])
+    rest = sum((F.pow(F.col(f"q.{c}") - F.col(c), 2) for c in pcols[1:]), F.lit(0.0))
+    near = F.concat(*[F.coalesce(c, F.array().cast("array<struct<pos:double,v:double>>")) for c in ("lo", "hi")])
+    near = F.transform(near, lambda x: F.struct(F.sqrt(rest + F.pow(F.col("q.p_0") - x["pos"], 2)).alias("d"), x["v"].alias("v")))
+    best = swept.where(is_query).withColumn("near", F.slice(F.array_sort(near), 1, k)).select(group, "q.*", "near")
+    best = best.groupBy(group, *pcols).agg(F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k).alias("near"))
+    values = F.col("near.v")
+    votes = F.transform(F.array_distinct(values), lambda v: F.struct((-F.size(F.filter(values, lambda x: x == v))).alias("votes"), v.alias("v")))
+    fills = best.select(group, *pcols, F.array_min(votes)["v"].alias("_fill"))
+    keyed = rows.select("*", *[p[c].alias(name) for name, c in zip(pcols, predictors)])
+    return keyed.join(fills, [group, *pcols], "left").withColumn("filled", F.coalesce(F.col(target), F.col("_fill"))).drop("_fill", *pcols)
+
+
+def knn_impute(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
+    """Missing location score 2 from the ``k`` nearest observed rows of the same destination."""
+    filled = nearest_fill(R.impressions(spark, folder), "prop_location_score2", KNN_PREDICTORS, "srch_destination_id", k)
     return filled.select("srch_id", "prop_id", "filled")
 
 
@@ -698,16 +724,18 @@ def boosted_ranker(spark: SparkSession, folder: str, patience: int = 50, shrinka
     """Boosted trees on LambdaRank gradients: (trees up to the best round, search lists, feature names).
 
     Training searches are the train split minus its sample, validation the
-    train sample.  Trees of at most 7 leaves are added until the validation
+    train sample, whose clicks play no part in the features.  Trees of at most 7 leaves are added until the validation
     NDCG has not risen for ``patience`` rounds.  Every tree and the report of
     all rounds are stored in the run folder.
     """
     run_dir = work_dir(spark, "lambdamart")
     split = R.stored_split(spark, folder)
-    fitted, rows = R.cleaned(spark, folder, "null_count", split=split)
-    names = fitted.features(rows)
     sample = split.where(F.col("split") == "train_sample").select("srch_id").distinct().withColumn("_s", F.lit(True))
-    role = F.when(F.col("split") == "test", "test").when(F.col("_s"), "valid").otherwise("train")
+    held = split.where(F.col("split") != "train_sample").join(sample, "srch_id", "left")
+    held = held.withColumn("split", F.when(F.col("_s"), "test").otherwise(F.col("split"))).select(split.columns)
+    fitted, rows = R.cleaned(spark, folder, "null_count", split=held)
+    names = fitted.features(rows)
+    role = F.when(F.col("_s"), "valid").otherwise(F.col("split"))
     matrix = R.matrix(fitted, rows).join(sample, "srch_id", "left").select("srch_id", "prop_id", role.alias("role"), "label", "features")
     matrix.write.parquet(os.path.join(run_dir, "matrix"))
     BO.search_bins(spark.read.parquet(os.path.join(run_dir, "matrix")), len(names)).write.parquet(os.path.join(run_dir, "lists"))

@@ -122,6 +122,46 @@ def test_nearest_fill_matches_brute_force(spark):
         assert got[r[1]] == want, r
 
 
+@pytest.mark.parametrize("k", [1, 3, 5])
+def test_fill_from_several_neighbours_matches_brute_force(spark, k):
+    rng = np.random.default_rng(k)  # a made-up grid, so that distances and values tie often
+    rows = [(int(rng.integers(3)), i, float(rng.integers(6)), float(rng.integers(3)), None if rng.random() < 0.1 else float(rng.integers(2)), None if rng.random() < 0.3 else float(rng.integers(4))) for i in range(260)]
+    rows += [(9, 900, 1.0, 1.0, 1.0, None), (8, 901, 1.0, 1.0, 1.0, 2.0), (8, 902, 5.0, 1.0, 1.0, None)]
+    df = spark.createDataFrame(rows, "g long, id long, a double, b double, c double, v double")
+    got = {r["id"]: r["filled"] for r in MD.nearest_fill(df, "v", ["a", "b", "c"], "g", k).collect()}
+    for r in rows:
+        x = np.array([-99999.0 if z is None else z for z in r[2:5]])
+        near = sorted((math.dist(x, [-99999.0 if z is None else z for z in c[2:5]]), c[5]) for c in rows if c[0] == r[0] and c[5] is not None)[:k]
+        values = [v for _, v in near]
+        want = r[5] if r[5] is not None else min(values, key=lambda v: (-values.count(v), v), default=None)
+        assert got[r[1]] == want, r
+
+
+def test_stored_trees_forecast_the_same(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 4))
+    rows = spark.createDataFrame([(v.tolist(), float(v[0] - v[2])) for v in x], "x array<double>, y double")
+    model = ET.fit(rows, 4, trees=5, max_depth=4)
+    ET.save(spark, model, str(tmp_path / "trees"))
+    assert (ET.load(spark, str(tmp_path / "trees")).predict(x) == model.predict(x)).all()
+
+
+def test_next_day_forecast_laws(spark, sf0001):
+    found = MD.next_day_forecast(spark, sf0001, trees=10).collect()
+    complete = MD.P.build_panel(read_readings(spark, sf0001), "day").na.drop("any").orderBy("bucket").collect()
+    expected = {}
+    for r in complete:
+        expected.setdefault(r["subject_id"], []).append(r)
+    expected = {s: rows for s, rows in expected.items() if len(rows) >= 4}
+    assert {r["subject_id"] for r in found} == set(expected)
+    moods = [r["mood"] for r in complete]
+    for r in found:
+        last = expected[r["subject_id"]][-1]
+        assert (r["day"] - last["bucket"].date()).days == 1 and r["last_mood"] == last["mood"]
+        assert min(moods) <= r["forecast"] <= max(moods)
+        assert (r["last_forecast"] is None) == (len(expected[r["subject_id"]]) < 5)
+
+
 def test_per_subject_linear_is_ols_of_that_subject(spark):
     rng = np.random.default_rng(7)
     rows = []

@@ -24,6 +24,8 @@ from moodrank.session import work_dir
 
 #: A shard is written by up to ``2 ** FILE_BITS`` tasks.
 FILE_BITS = 6
+#: Files whose names, some 10 MB, are sent to every task at most.
+BROADCAST_FILES = 100_000
 
 
 def cheapest_transfers(held: np.ndarray, room: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -69,8 +71,8 @@ def file_shard(docs: DataFrame, shards: int) -> DataFrame:
     """Add ``old_shard``: the files of the table, in order of name, as ``shards`` runs of files.
 
     With fewer files than shards each file is one shard; a table that is not read
-    straight from files, such as a join, is all in shard 0.  The files are told apart by
-    a small lookup, one short row each, which is joined and not broadcast if it is large.
+    straight from files, such as a join, is all in shard 0.  The lookup has a short row
+    for each file; up to ``BROADCAST_FILES`` it is sent to the texts, beyond they are joined.
     """
     path = free_name(docs, "path")
     try:
@@ -84,6 +86,7 @@ def file_shard(docs: DataFrame, shards: int) -> DataFrame:
     runs = max(1, -(-len(files) // shards))
     file, run = free_name(placed, "file"), free_name(placed, "run")
     known = docs.sparkSession.createDataFrame([(f, i // runs) for i, f in enumerate(files)], f"`{file}` string, `{run}` int")
+    known = F.broadcast(known) if len(files) <= BROADCAST_FILES else known
     placed = placed.join(known, F.col(path) == F.col(file), "left")
     return placed.withColumn("old_shard", F.coalesce(run, F.lit(0))).drop(path, file, run)
 

@@ -272,7 +272,7 @@ def mlp_regression(spark: SparkSession, folder: str, run_dir: str | None = None,
     Weights are stored after each epoch under ``run_dir``; calling again with
     the same ``run_dir`` and more epochs continues from the stored weights.
     """
-    rows, names = lag_rows(read_readings(spark, folder), "day", 4)
+    rows, names = stored_lag_rows(spark, folder, "mlp_regression", "day", 4)
     run_dir = run_dir or work_dir(spark, "mlp_regression")
     net = _fit_network("mlp", rows.where(F.col("split") == "train"), len(names), run_dir, SEED, epochs=epochs)
     test = rows.where(F.col("split") == "test").select(*KEYS, "label", "x")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Two-sided 95% normal quantile.
 Z_975 = 1.959963984540054
+#: Value ranges per unit of ``log(1 + |v|)``.
+RANGES = 64
 
 
 def col(c: str | Column) -> Column:
@@ -70,3 +72,8 @@ def seeded_order(seed: int | str, *keys: str | Column) -> Column:
 def seeded_int(seed: int | str, *keys: str | Column) -> Column:
     """A non-negative 31-bit integer drawn from :func:`seeded_order`."""
     return F.conv(F.substring(seeded_order(seed, *keys), 1, 7), 16, 10).cast("bigint")
+
+
+def value_range(value: str | Column) -> Column:
+    """Number of the range that holds ``value``; ranges keep the order of values and are wider further from 0."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES)

@@ -28,8 +28,6 @@ STATS = {
     "std": F.stddev_pop,
     "median": F.median,
 }
-#: Value ranges per unit of ``log(1 + |v|)`` that :func:`exact_medians` counts in.
-RANGES = 64
 
 
 def unique_impressions(rows: DataFrame) -> DataFrame:
@@ -55,8 +53,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -
     cells = F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(v).cast("double").alias("value")) for i, v in enumerate(values)]))
     long = rows.select(*keys, cells.alias("_cell")).select(*keys, "_cell.*").where("value is not null")
     of = [*keys, "column"]
-    span = F.floor(F.signum("value") * F.log1p(F.abs("value")) * RANGES)
-    counts = long.groupBy(*of, "value").agg(F.count(F.lit(1)).alias("n")).withColumn("range", span)
+    counts = long.groupBy(*of, "value").agg(F.count(F.lit(1)).alias("n")).withColumn("range", X.value_range("value"))
 
     group = Window.partitionBy(*of)
     ahead = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodrank import functions as X
@@ -146,3 +146,43 @@ def missing_correlation(df: DataFrame) -> DataFrame:
     denom = na * (n - na) * nb * (n - nb)
     r = F.when(denom > 0, (n * nab - na * nb) / F.sqrt(denom))
     return cells_ab.select(F.element_at(names, F.col("i") + 1).alias("a"), F.element_at(names, F.col("j") + 1).alias("b"), r.alias("r"))
+
+
+def distribution_shift(stored: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far the values of each numeric column in ``new`` depart from those in ``stored``.
+
+    One row per column: the share of nulls on either side, the share of new values that
+    ``stored`` never has, and ``shift``, the largest gap between the two shares of values
+    at or below any point (0: the same distribution, 1: no overlap).  A share of nothing is
+    NULL.  Values are counted exactly; running totals go first over value ranges, then
+    within one, so no task holds a whole column.
+    """
+    def cells(rows: DataFrame, side: str) -> DataFrame:
+        each = F.explode(F.array(*[F.struct(F.lit(i).alias("at"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns)]))
+        return rows.select(each.alias("_cell")).select("_cell.*", *[F.lit(int(side == s)).alias(s) for s in ("stored", "new")])
+
+    def summed(*sides: str) -> list[Column]:
+        return [F.sum(s).alias(s) for s in sides]
+
+    counts = cells(stored, "stored").unionByName(cells(new, "new")).groupBy("at", "value").agg(*summed("stored", "new"))
+    counts = counts.withColumn("range", X.value_range("value"))
+    present = counts.where("value is not null")
+    column = Window.partitionBy("at")
+    ahead = column.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = present.groupBy("at", "range").agg(*summed("stored", "new")).select(
+        "at", "range",
+        *[F.coalesce(F.sum(s).over(ahead), F.lit(0)).alias(f"{s}_before") for s in ("stored", "new")],
+        *[F.sum(s).over(column).alias(f"{s}_values") for s in ("stored", "new")],
+    )
+    inner = Window.partitionBy("at", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    below = {s: F.try_divide(F.col(f"{s}_before") + F.sum(s).over(inner), F.col(f"{s}_values")) for s in ("stored", "new")}
+    gaps = present.join(ranges, ["at", "range"]).select("at", F.abs(below["stored"] - below["new"]).alias("gap"))
+    shifts = gaps.groupBy("at").agg(F.max("gap").alias("shift"))
+
+    null = F.col("value").isNull()
+    shares = counts.groupBy("at").agg(
+        *[F.try_divide(F.sum(F.when(null, F.col(s)).otherwise(0)), F.sum(s)).alias(f"{s}_null_share") for s in ("stored", "new")],
+        F.try_divide(F.sum(F.when(~null & (F.col("stored") == 0), F.col("new")).otherwise(0)), F.sum(F.when(~null, F.col("new")))).alias("unseen_share"),
+    )
+    every = stored.sparkSession.createDataFrame(list(enumerate(columns)), "at int, column string")
+    return every.join(shares, "at", "left").join(shifts, "at", "left").drop("at")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodrank import functions as X
+from moodrank.models import arima as AR
 from moodrank.models import boosting as BO
 from moodrank.models import extra_trees as ET
 from moodrank.models import networks as NN
@@ -36,6 +37,7 @@ from moodrank.operators import network as NW
 from moodrank.operators import panel as P
 from moodrank.operators import ranking as RK
 from moodrank.operators import recipes as RC
+from moodrank.operators import regression as RG
 from moodrank.operators import sampling as SA
 from moodrank.plans import ranking as R
 from moodrank.session import work_dir
@@ -505,72 +507,43 @@ def pacf(spark: SparkSession, folder: str, max_lag: int = 5) -> DataFrame:
 
 
 def auto_arima_forecast(spark: SparkSession, folder: str, max_p: int = 3, max_q: int = 2) -> DataFrame:
-    """Per subject, the ARMA order with lagged call and sms regressors chosen by AIC, one-step forecasts of test days.
+    """One-step forecasts of each subject's test days by an ARIMA model with yesterday's calls and texts.
 
-    Orders ``p <= max_p`` with differencing ``d`` in {0, 1} are fitted by
-    conditional least squares (moving-average terms by two-stage
-    Hannan-Rissanen residuals, ``q <= max_q``), the lowest AIC wins, and each
-    test day is forecast from the rows before it.  A history too short for any
-    order is forecast by its mean so far.  One group per subject.
+    Order and coefficients come from the training rows alone (:mod:`moodrank.models.arima`)
+    and stay fixed; the model then runs over the test days, taking in each day's mood once
+    it is past.  A history too short for any order is forecast by its mean so far, with a
+    NULL ``aicc``.  One group per subject, whose rows are bounded by the calendar.
     """
     panel = P.with_day(P.build_panel(read_readings(spark, folder), "day")).select("subject_id", "day", "mood", "call", "sms")
-    lagged = P.lag_matrix(panel, ["call", "sms"], 1)
-    moods = panel.select("subject_id", "day", "mood")
-    rows = P.chronological_split(lagged.join(moods, KEYS).select(*KEYS, "label", "call_lag1", "sms_lag1"))
+    rows = P.chronological_split(P.lag_matrix(panel, ["call", "sms"], 1))
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+    def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day")
-        y = pdf["label"].to_numpy(float)
-        xr = pdf[["call_lag1", "sms_lag1"]].to_numpy(float)
-        train = (pdf["split"] == "train").to_numpy()
-        n_tr = int(train.sum())
-        best = None
-        for d, p, q in itertools.product((0, 1), range(0, max_p + 1), range(0, max_q + 1)):
-            res = _arma_fit(y[:n_tr], xr[:n_tr], p, d, q)
-            if res is not None and (best is None or res[0] < best[0]):
-                best = (res[0], p, d, q)
-        if best is None:
-            te = pdf[~train]
-            means = [float(y[:t].mean()) if t else np.nan for t in np.nonzero(~train)[0]]
-            return pd.DataFrame({"subject_id": te["subject_id"], "day": te["day"], "label": te["label"], "forecast": means, "p": 0, "d": 0, "q": 0, "aic": np.nan})
-        _, p, d, q = best
-        preds = []
-        for t in np.nonzero(~train)[0]:
-            res = _arma_fit(y[:t], xr[:t], p, d, q, predict_x=xr[t])
-            preds.append(np.nan if res is None else res[1])
-        te = pdf[~train]
-        return pd.DataFrame({"subject_id": te["subject_id"], "day": te["day"], "label": te["label"], "forecast": preds, "p": p, "d": d, "q": q, "aic": best[0]})
-
-    schema = "subject_id string, day date, label double, forecast double, p int, d int, q int, aic double"
-    return spread_groups(rows, "subject_id").groupBy("subject_id").applyInPandas(fit, schema)
-
-
-def _arma_fit(y: np.ndarray, xr: np.ndarray, p: int, d: int, q: int, predict_x: np.ndarray | None = None):
-    """Conditional least squares ARIMA(p, d, q) with regressors; returns (aic, next forecast)."""
-    z = np.diff(y) if d else y.copy()
-    xz = xr[1:] if d else xr
-    n = len(z)
-    start = max(p, q, 1)
-    if n - start < p + q + xr.shape[1] + 3:
-        return None
-    resid = np.zeros(n)
-    if q:
-        long_p = min(max(p + q, 4), n // 3)
-        a = np.column_stack([np.ones(n - long_p)] + [z[long_p - j : n - j] for j in range(1, long_p + 1)])
-        coef = np.linalg.lstsq(a, z[long_p:], rcond=None)[0]
-        resid[long_p:] = z[long_p:] - a @ coef
-    cols = [np.ones(n - start), *(z[start - j : n - j] for j in range(1, p + 1)), *(resid[start - j : n - j] for j in range(1, q + 1)), xz[start:]]
-    design = np.column_stack(cols)
-    coef, *_ = np.linalg.lstsq(design, z[start:], rcond=None)
-    e = z[start:] - design @ coef
-    sigma2 = max(float(e @ e) / len(e), 1e-12)
-    aic = len(e) * np.log(sigma2) + 2 * design.shape[1]
-    forecast = None
-    if predict_x is not None:
-        row = [1.0, *(z[n - j] for j in range(1, p + 1)), *(resid[n - j] for j in range(1, q + 1)), *predict_x]
-        step = float(np.dot(coef, row))
-        forecast = y[-1] + step if d else step
-    return aic, forecast
+        y, x = pdf["label"].to_numpy(float), pdf[["call_lag1", "sms_lag1"]].to_numpy(float)
+        test = (pdf["split"] == "test").to_numpy()
+        model = AR.fit(y[~test], x[~test], max_p, max_q)
+        if model is None:
+            so_far = np.concatenate([[np.nan], np.cumsum(y)[:-1] / np.arange(1, len(y))])
+            found = {"forecast": so_far, "p": 0, "d": 0, "q": 0, "aicc": None, "with_regressors": False}
+        else:
+            found = {"forecast": AR.one_step(model, y, x), "p": model.p, "d": model.d, "q": model.q, "aicc": model.aicc, "with_regressors": model.with_regressors}
+        return pdf[["subject_id", "day", "label"]].assign(**found)[test]
+
+    schema = "subject_id string, day date, label double, forecast double, p int, d int, q int, aicc double, with_regressors boolean"
+    return spread_groups(rows, "subject_id").groupBy("subject_id").applyInPandas(forecast, schema)
+
+
+def mood_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What goes before a better or worse mood within the same person, over all subjects.
+
+    ``effect`` is the change in next-day mood for a variable one deviation above the
+    person's own mean, all other variables equal; errors allow for dependence between the
+    days of one person.
+    """
+    rows, names = stored_lag_rows(spark, folder, "mood_drivers", "day", 1)
+    rows = rows.select("subject_id", "label", *[F.col("x")[i].alias(c) for i, (c, _) in enumerate(zip(P.PANEL_COLUMNS, names, strict=True))])
+    found = RG.within_group_effects(rows, P.PANEL_COLUMNS)
+    return found.withColumnsRenamed({"feature": "predictor", "groups": "subjects"})
 
 
 # --------------------------------------------------------------------------

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from moodrank.operators import panel as P
 from moodrank.operators import profile as R
-from moodrank.sources import read_impressions, read_readings
+from moodrank.operators.features import unique_impressions
+from moodrank.sources import IMPRESSION_SCHEMA, read_impressions, read_readings, read_table, table_path
 
 #: Fixed histogram ranges of variables with a known scale.
 FIXED_RANGES = {"mood": (0.0, 10.0)}
@@ -64,3 +65,14 @@ def missing_profile(spark: SparkSession, folder: str) -> DataFrame:
 def missing_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation between the null indicators of impression columns with nulls."""
     return R.missing_correlation(read_impressions(spark, folder).distinct())
+
+
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far a new delivery of searches departs from the stored ones, column by column.
+
+    Rows of the delivery that are already stored do not count as new.
+    """
+    stored = unique_impressions(read_impressions(spark, folder))
+    update = unique_impressions(read_table(spark, table_path(folder, "impressions_update"), IMPRESSION_SCHEMA))
+    new = update.join(stored, ["srch_id", "prop_id"], "left_anti")
+    return R.distribution_shift(stored, new, [c for c in IMPRESSION_SCHEMA.names if c not in ("srch_id", "date_time")])

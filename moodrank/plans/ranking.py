@@ -413,6 +413,11 @@ def click_rate_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return RK.ndcg_per_query(with_relevance(scored), "score", "relevance", NDCG_K).select("srch_id", "ndcg")
 
 
+def position_corrected_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each property's clicks and bookings against what its places on the page would bring."""
+    return RK.position_corrected_rates(impressions(spark, folder))
+
+
 def score_network(spark: SparkSession, folder: str) -> DataFrame:
     """Every impression scored by the stored ranking network."""
     net = NW.load_network(read_net_params(spark, folder), read_net_inputs(spark, folder))

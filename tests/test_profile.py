@@ -1,11 +1,16 @@
-"""Null-indicator correlation from null-pattern counts against the direct Pearson aggregate."""
+"""Profiles of missing values, of deliveries and of places on the page against direct computation."""
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from moodrank.operators import profile as PR
+from moodrank.operators import ranking
+from moodrank.plans import profiling
 
 
 def test_missing_correlation_equals_direct_pearson(spark):
@@ -34,3 +39,36 @@ def test_missing_correlation_equals_direct_pearson(spark):
 def test_missing_correlation_without_nulls_is_empty(spark):
     df = spark.createDataFrame([(1, 2.0), (2, 3.0)], "id long, x double")
     assert PR.missing_correlation(df).count() == 0
+
+
+def test_shift_between_deliveries(spark):
+    rng = random.Random(4)
+    stored = [(v, rng.choice([None, rng.gauss(0, 50), 0.0]), None) for v in (1.0, 1.0, 2.0, 4.0)] + [(None, rng.gauss(0, 50), None) for _ in range(40)]
+    new = [(v, rng.gauss(20, 50), None) for v in (2.0, 2.0, 4.0, 8.0)] + [(None, stored[9][1], None)]
+    schema = "a double, b double, c double"
+    found = {r["column"]: tuple(r)[1:] for r in PR.distribution_shift(spark.createDataFrame(stored, schema), spark.createDataFrame(new, schema), ["a", "b", "c"]).collect()}
+    assert found["a"] == pytest.approx((40 / 44, 1 / 5, 0.25, 0.5))
+    assert found["c"] == (1.0, 1.0, None, None)
+    old, fresh = ([r[1] for r in rows if r[1] is not None] for rows in (stored, new))
+    gap = max(abs(sum(x <= v for x in old) / len(old) - sum(x <= v for x in fresh) / len(fresh)) for v in old + fresh)
+    assert found["b"][2:] == pytest.approx((sum(v not in old for v in fresh) / len(fresh), gap))
+    nothing = PR.distribution_shift(spark.createDataFrame([], schema), spark.createDataFrame([], schema), ["a"]).collect()
+    assert [tuple(r) for r in nothing] == [("a", None, None, None, None)]
+
+
+def test_drift_of_the_stored_delivery(spark, sf0001):
+    found = profiling.delivery_drift(spark, sf0001).toPandas().set_index("column")
+    assert len(found) == 52 and found.stack().between(0, 1).all()
+    assert found.loc["site_id", "shift"] < 0.5
+
+
+def test_rates_against_positions(spark):
+    # Made-up lists: place 1 brings a click in 1 of 10 random lists, place 2 in 1 of 20, place 3 is never random.
+    rows = [(100 + i, 1, i % 10 == 0, 0, 1) for i in range(20)] + [(100 + i, 2, i == 0, 0, 1) for i in range(20)]
+    rows += [(7, 1, 1, 1, 0), (7, 2, 0, 0, 0), (8, 3, 1, 1, 0)]
+    table = spark.createDataFrame([(r[0], r[1], int(r[2]), r[3], r[4]) for r in rows], "prop_id long, position int, click_bool int, booking_bool int, random_bool int")
+    found = {r["prop_id"]: tuple(r)[1:] for r in ranking.position_corrected_rates(table).collect()}
+    assert found[7] == (2, 1, pytest.approx(0.15), pytest.approx(6.666667), 1, 0.0, None)
+    assert found[8] == (0, 0, 0.0, None, 0, 0.0, None)
+    lists = [v for k, v in found.items() if k >= 100]
+    assert sum(v[1] for v in lists) == 3 == pytest.approx(sum(v[2] for v in lists))

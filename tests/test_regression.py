@@ -1,4 +1,4 @@
-"""Forecasts refitted before every day equal least squares on the days before."""
+"""Least squares over running and grouped sums equals least squares on the rows themselves."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from moodrank.operators import regression as RG
-from moodrank.plans import forecasting
+from moodrank.operators import panel
+from moodrank.plans import forecasting, models
 
 FEATURES = ["a", "b", "c"]
 
@@ -55,3 +56,40 @@ def test_backtest_of_stored_readings(spark, sf0001):
                 full = by_lstsq(own, t, 3)
                 assert r["with_regressors"] == (full is not None)
                 assert r["forecast"] == pytest.approx(by_lstsq(own, t, 1) if full is None else full, rel=1e-6)
+
+
+def test_effects_within_groups_equal_least_squares_on_deviations(spark):
+    numbers = np.random.default_rng(5)
+    rows = []
+    for person in range(6):
+        for _ in range(int(numbers.integers(2, 30))):
+            a, b = numbers.normal(person, 1), float(numbers.poisson(30))
+            rows.append((person, a, b, 0.1 * person, 3 * person + 0.7 * a - 0.02 * b + numbers.normal(0, 0.5)))
+    schema = "subject_id long, a double, b double, c double, label double"
+    table = spark.createDataFrame(rows + [(1, None, 1.0, 1.0, 9.0)], schema)
+    found = {r["feature"]: r for r in RG.within_group_effects(table, FEATURES).collect()}
+
+    data = np.array(rows)
+    for person in range(6):
+        data[data[:, 0] == person, 1:] -= data[data[:, 0] == person, 1:].mean(axis=0)
+    x, y = data[:, 1:3], data[:, 4]
+    coefficients = np.linalg.lstsq(x, y, rcond=None)[0]
+    pulls = [x[data[:, 0] == p].T @ (y - x @ coefficients)[data[:, 0] == p] for p in range(6)]
+    inverse = np.linalg.inv(x.T @ x)
+    errors = np.sqrt(np.diag(inverse @ sum(np.outer(g, g) for g in pulls) @ inverse))
+    for i, c in enumerate("ab"):
+        assert (found[c]["effect"], found[c]["std_error"]) == pytest.approx((coefficients[i] * x[:, i].std(), errors[i] * x[:, i].std()))
+    assert tuple(found["c"]) == ("c", None, None, 6, len(rows))  # never varies within a person
+
+    scaled = RG.within_group_effects(table.withColumn("b", table["b"] * 1000), FEATURES).collect()
+    assert [r["effect"] for r in scaled] == [None if r["effect"] is None else pytest.approx(r["effect"]) for r in found.values()]
+    doubled = RG.within_group_effects(table.withColumn("c", table["a"] * 2), FEATURES).collect()
+    assert all(r["effect"] is None and r["std_error"] is None for r in doubled)
+    alone = RG.within_group_effects(table.where("subject_id = 2"), ["a"]).first()
+    assert alone["effect"] is not None and alone["std_error"] is None
+    assert [tuple(r) for r in RG.within_group_effects(table.limit(0), ["a"]).collect()] == [("a", None, None, 0, 0)]
+
+
+def test_mood_drivers_cover_every_panel_column(spark, sf001):
+    found = {r["predictor"]: r for r in models.mood_drivers(spark, sf001).collect()}
+    assert set(found) == set(panel.PANEL_COLUMNS) and found["mood"]["effect"] > 0

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -567,6 +567,51 @@ def forest_impute(spark: SparkSession, folder: str, trees: int = 100) -> DataFra
     return kept.unionByName(filled)
 
 
+#: Columns with many gaps that :func:`forest_impute_columns` fills unless told otherwise.
+GAPPY_COLUMNS = ["prop_location_score2", "orig_destination_distance", "visitor_hist_starrating", "visitor_hist_adr_usd", "srch_query_affinity_score"]
+
+
+def fill_by_forests(rows: DataFrame, predictors: Mapping[str, Sequence[str]], path: str, keys: Sequence[str] = ("srch_id", "prop_id"), trees: int = 100) -> DataFrame:
+    """``keys`` and, for each column of ``predictors``, ``<column>_pred_missing``: its value, or a forest's prediction where it has none.
+
+    Each forest learns from all rows that have a value, with nulls among its predictors
+    replaced by their means.  Its rows are dealt and ordered by what it may see, so nothing
+    else can change its samples.  A column without any value stays NULL.  The prepared
+    rows are stored at ``path`` and read once for each column.
+    """
+    spark = rows.sparkSession
+    used = sorted({p for own in predictors.values() for p in own})
+    facts = rows.agg(*[F.avg(c).alias(f"mean_{c}") for c in used], *[f(c).alias(f"{f.__name__}_{c}") for c in predictors for f in (F.min, F.max)]).first()
+    inputs = [F.coalesce(F.col(c).cast("double"), F.lit(float(facts[f"mean_{c}"] or 0.0))).alias(f"in_{c}") for c in used]
+    rows.select(*keys, *[F.col(c).cast("double") for c in predictors], *inputs).write.mode("overwrite").parquet(path)
+    out = prepared = spark.read.parquet(path)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for column, own in predictors.items():
+        least, most, name = facts[f"min_{column}"], facts[f"max_{column}"], f"{column}_pred_missing"
+        if least is None:
+            out = out.withColumn(name, F.lit(None).cast("double"))
+            continue
+        seen = [f"in_{c}" for c in own]
+        vectors = VectorAssembler(inputCols=seen, outputCol="features")
+        known = prepared.where(F.col(column).isNotNull()).select(*seen, column)
+        known = known.repartition(parts, *known.columns).sortWithinPartitions(*known.columns)
+        # A split that draws only predictors without variation would end its branch, so each split sees all.
+        forest = RandomForestRegressor(numTrees=trees, maxDepth=8, featureSubsetStrategy="all", labelCol=column, seed=SEED).fit(vectors.transform(known))
+        inside = F.greatest(F.least("prediction", F.lit(float(most))), F.lit(float(least)))
+        out = forest.transform(vectors.transform(out)).withColumn(name, F.coalesce(column, inside)).drop("features", "prediction")
+    return out.select(*keys, *[f"{c}_pred_missing" for c in predictors])
+
+
+def forest_impute_columns(
+    spark: SparkSession, folder: str, columns: Sequence[str] = GAPPY_COLUMNS, predictors: Mapping[str, Sequence[str]] | None = None, trees: int = 100
+) -> DataFrame:
+    """Fill the gaps of chosen impression columns with forest predictions, by default from all other features."""
+    rows = R.impressions(spark, folder)
+    features = RC.FittedRecipe("mean").features(rows)
+    chosen = {c: (predictors or {}).get(c) or [f for f in features if f != c] for c in columns}
+    return fill_by_forests(rows, chosen, work_dir(spark, "forest_impute_columns"), trees=trees)
+
+
 KNN_PREDICTORS = ["prop_location_score1", "prop_starrating", "prop_review_score"]
 KNN_NULL = -99999.0
 

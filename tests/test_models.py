@@ -90,6 +90,24 @@ def test_extra_trees_stay_in_label_range_and_learn(spark):
     assert np.sqrt(np.mean((pred - got_y) ** 2)) < 0.5 * np.std(got_y)
 
 
+def test_tree_sums_match_brute_force_without_copying_rows(spark):
+    x = np.random.default_rng(6).uniform(size=(200, 2))
+    y = np.arange(200.0)
+    rows = spark.createDataFrame([(list(map(float, r)), float(v)) for r, v in zip(x, y)], "x array<double>, y double").repartition(3)
+    # One tree parted at 0.4 of feature 0, one not parted yet.
+    heaps = np.array([[0, -1, -1], [-1, -1, -1]]), np.array([[0.4, 0, 0], [0, 0, 0]])
+    slots, picks, cuts = np.array([[-1, 0, 1], [2, -1, -1]]), np.array([[1], [0], [1]]), np.array([[0.5], [0.7], [0.2]])
+    members = [x[:, 0] <= 0.4, x[:, 0] > 0.4, np.full(200, True)]
+    whole, ends = ET._node_sums(rows, heaps, slots, picks)
+    _, left = ET._node_sums(rows, heaps, slots, picks, cuts)
+    for i, m in enumerate(members):
+        v, own = x[m, picks[i, 0]], y[m]
+        assert whole[i].tolist() == [m.sum(), own.sum(), (own**2).sum()]
+        assert ends[i].tolist() == [v.min(), -v.max()]
+        below = own[v <= cuts[i, 0]]
+        assert left[i].tolist() == [len(below), below.sum(), (below**2).sum()]
+
+
 def test_nearest_fill_matches_brute_force(spark):
     # Made-up destinations: a null predictor, repeated points, an equal-distance tie and a group with no candidate.
     rows = [

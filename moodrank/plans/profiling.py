@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodrank.operators import panel as P
 from moodrank.operators import profile as R
-from moodrank.operators.features import unique_impressions
+from moodrank.operators.features import by_search, unique_impressions
 from moodrank.sources import IMPRESSION_SCHEMA, read_impressions, read_readings, read_table, table_path
 
 #: Fixed histogram ranges of variables with a known scale.
@@ -59,12 +59,12 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Share of null and of zero values for every impression column."""
-    return R.missing_profile(read_impressions(spark, folder).distinct())
+    return R.missing_profile(by_search(read_impressions(spark, folder)).distinct())
 
 
 def missing_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation between the null indicators of impression columns with nulls."""
-    return R.missing_correlation(read_impressions(spark, folder).distinct())
+    return R.missing_correlation(by_search(read_impressions(spark, folder)).distinct())
 
 
 def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,7 @@ def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows of the delivery that are already stored do not count as new.
     """
-    stored = unique_impressions(read_impressions(spark, folder))
+    stored = unique_impressions(by_search(read_impressions(spark, folder)))
     update = unique_impressions(read_table(spark, table_path(folder, "impressions_update"), IMPRESSION_SCHEMA))
     new = update.join(stored, ["srch_id", "prop_id"], "left_anti")
     return R.distribution_shift(stored, new, [c for c in IMPRESSION_SCHEMA.names if c not in ("srch_id", "date_time")])

@@ -71,3 +71,11 @@ def test_sample_groups_keeps_whole_groups(spark):
 def test_nothing_chosen_for_a_zero_share(spark):
     rows = _rows(spark).where(F.col("g").isNotNull())
     assert SA.pick_groups(rows, "g", 0.0, seed=1).count() == 0
+
+
+def test_larger_tables_get_more_partitions_with_whole_searches(spark, monkeypatch):
+    monkeypatch.setattr(FE, "ROWS_AT_ONCE", 20)
+    rows = spark.range(1000).select((F.col("id") % 100).alias("srch_id"), "id")
+    placed = FE.by_search(rows).withColumn("part", F.spark_partition_id())
+    assert placed.rdd.getNumPartitions() == 50
+    assert placed.groupBy("srch_id").agg(F.count_distinct("part").alias("n"), F.count("id").alias("rows")).select("n", "rows").distinct().collect() == [(1, 10)]

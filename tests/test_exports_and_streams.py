@@ -40,6 +40,13 @@ def test_decimals_are_shortest_and_read_back(spark):
     assert all(len(r["text"]) <= len(repr(r["v"])) for r in rows if r["v"] < 1e7)
 
 
+def test_decimals_of_either_sign_and_any_size(spark):
+    texts = {-12.5: "-12.5", 0.0: "0.0", -0.05: "-0.05", 313.54: "313.54", 9999999999.9999: "9999999999.9999", 1e10: "10000000000.0", 0.00001: "0.00001", 1e300: "1.0E300", float("nan"): "NaN"}
+    rows = spark.createDataFrame([(v, t) for v, t in texts.items()], "v double, want string")
+    found = rows.select("want", ranking.shortest_decimal(F.col("v")).alias("text"))
+    assert [r["text"] for r in found.collect()] == list(texts.values())
+
+
 def test_export_has_one_folder_per_subject(spark, tmp_path, monkeypatch):
     stored(spark, str(tmp_path), made_up_readings({"sub-1": 20, "sub-2": 9}))
     root = str(tmp_path / "export")

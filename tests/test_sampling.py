@@ -79,3 +79,11 @@ def test_larger_tables_get_more_partitions_with_whole_searches(spark, monkeypatc
     placed = FE.by_search(rows).withColumn("part", F.spark_partition_id())
     assert placed.rdd.getNumPartitions() == 50
     assert placed.groupBy("srch_id").agg(F.count_distinct("part").alias("n"), F.count("id").alias("rows")).select("n", "rows").distinct().collect() == [(1, 10)]
+
+
+def test_roles_follow_the_holdout_split_with_every_row_once(spark):
+    rows = spark.range(400).selectExpr("id % 40 as g", "id")
+    split = {(r["g"], r["split"]) for r in SA.holdout_split(rows, "g", 0.1, 0.25, seed=5).collect()}
+    found = SA.holdout_roles(rows, "g", 0.1, 0.25, seed=5, keys=rows.select("g").distinct()).collect()
+    expected = {g: "test" if (g, "test") in split else "valid" if (g, "train_sample") in split else "train" for g in range(40)}
+    assert len(found) == 400 and {r["g"]: r["role"] for r in found} == expected

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodrank import functions as X
+from moodrank.operators import features as FE
 from moodrank.operators import panel as P
 from moodrank.session import work_dir
 from moodrank.sources import read_impressions, read_readings
@@ -52,7 +53,7 @@ def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_impressions(rows: DataFrame) -> DataFrame:
     """One row per search and property with relevance and a validity flag."""
-    r = rows.dropDuplicates(["srch_id", "prop_id"])
+    r = FE.unique_impressions(FE.by_search(rows))
     n = F.count(F.lit(1)).over(Window.partitionBy("srch_id"))
     valid = (
         F.col("position").between(F.lit(1), n)

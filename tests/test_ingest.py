@@ -26,3 +26,8 @@ def test_ingested_impressions_round_trip(spark, sf0001):
     got = I.ingest_impressions(spark, sf0001)
     assert got.groupBy("srch_id", "prop_id").count().where("count > 1").count() == 0
     _same_rows(got, I.clean_impressions(read_impressions(spark, sf0001)), ["srch_id", "prop_id"])
+
+
+def test_cleaned_impressions_are_moved_once(spark, sf0001):
+    plan = I.clean_impressions(read_impressions(spark, sf0001))._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+    assert plan.count("Exchange hashpartitioning") == 1
